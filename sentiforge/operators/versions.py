@@ -21,9 +21,10 @@ def latest_versions(df: DataFrame, key: str, order: str, columns: Sequence[str]
     by a narrow aggregate over (key, order) only.
     """
     columns = [c for c in (columns or df.columns) if c not in (key, order)]
+    out_order = [c for c in df.columns if c in (key, order, *columns)]
     picked = (df.groupBy(key)
               .agg(F.max(F.struct(F.col(order), *[F.col(c) for c in columns])).alias("_v"))
-              .select(key, *[F.col("_v")[c].alias(c) for c in [order, *columns]]))
+              .select(*[F.col(c) if c == key else F.col("_v")[c].alias(c) for c in out_order]))
     if count_versions:
         counts = df.groupBy(key).agg(F.count_distinct(order).alias(count_versions))
         picked = picked.join(counts, key, "inner")
