@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiforge.functions.text import default_stop_words
+from sentiforge.functions.text import default_stop_words, tokenize
 from sentiforge.operators import approx, profiling
+from sentiforge.operators.duplicates import near_duplicate_pairs
 from sentiforge.plans.context import ReviewRun
 from sentiforge.sources.tables import read_stop_words
 
@@ -58,3 +59,15 @@ def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile review length in tokens, overall and per class."""
     return approx.approx_length_quantiles(ReviewRun(spark, data_dir).prepared)
+
+
+def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id_a, review_id_b, jaccard): pairs of reviews whose texts are nearly the same.
+
+    Reposts leak across the train/test split. Every current review (any category) with at least three
+    tokens takes part; two reviews pair when their sets of consecutive token triples have Jaccard
+    >= 0.8. The join is exact: no pair above the floor is missed and exact copies pair with 1.0.
+    """
+    run = ReviewRun(spark, data_dir)
+    docs = run.current.select("review_id", tokenize("comments").alias("tokens"))
+    return near_duplicate_pairs(docs, "review_id", "tokens")
