@@ -23,7 +23,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))  # a core setting, fixed at start
     # outputs of each test session go to a fresh folder of its own
     session.conf.set("sentiforge.output.dir", os.path.join(scratch, "out"))
     yield session
