@@ -57,7 +57,20 @@ STEP3 = [
 STEP4 = ["ement", "ance", "ence", "able", "ible", "ment", "ant", "ent", "ism", "ate", "iti", "ous", "ive",
          "ize", "ion", "al", "er", "ic"]
 
-W, P1, P2, DONE = F.col("w"), F.col("p1"), F.col("p2"), F.col("done")
+def _w() -> Column:
+    return F.col("w")
+
+
+def _p1() -> Column:
+    return F.col("p1")
+
+
+def _p2() -> Column:
+    return F.col("p2")
+
+
+def _done() -> Column:
+    return F.col("done")
 
 
 def _chop(n: int) -> Column:
@@ -71,7 +84,7 @@ def _replace(suffix: str, repl: str) -> Column:
 
 def _in_region(p: Column, suffix: str) -> Column:
     """The suffix lies inside the region starting at ``p``."""
-    return F.length(W) - len(suffix) >= p
+    return F.length(_w()) - len(suffix) >= p
 
 
 def _ends_short_syllable(word: Column) -> Column:
@@ -91,13 +104,13 @@ def _longest(suffixes, action) -> Column:
     """Apply ``action(suffix)`` for the longest matching suffix; no match (or failed rule) keeps ``w``."""
     expr = None
     for s in sorted(suffixes, key=len, reverse=True):
-        cond = W.endswith(s)
+        cond = _w().endswith(s)
         expr = F.when(cond, action(s)) if expr is None else expr.when(cond, action(s))
-    return expr.otherwise(W)
+    return expr.otherwise(_w())
 
 
 def _step(df: DataFrame, new_w: Column) -> DataFrame:
-    return df.select("term", F.when(DONE, W).otherwise(new_w).alias("w"), "p1", "p2", "done")
+    return df.select("term", F.when(_done(), _w()).otherwise(new_w).alias("w"), "p1", "p2", "done")
 
 
 def _prepare(df: DataFrame, term: str) -> DataFrame:
@@ -108,11 +121,11 @@ def _prepare(df: DataFrame, term: str) -> DataFrame:
     out = df.select(F.col(term).alias("term"), F.coalesce(fixed, marked).alias("w"), fixed.isNotNull().alias("done"))
     p1 = F.lit(None).cast("int")
     for prefix in R1_PREFIXES:
-        p1 = F.when(W.startswith(prefix), F.lit(len(prefix))) if prefix == R1_PREFIXES[0] else p1.when(
-            W.startswith(prefix), F.lit(len(prefix)))
-    p1 = p1.otherwise(_region_start(W))
+        p1 = F.when(_w().startswith(prefix), F.lit(len(prefix))) if prefix == R1_PREFIXES[0] else p1.when(
+            _w().startswith(prefix), F.lit(len(prefix)))
+    p1 = p1.otherwise(_region_start(_w()))
     out = out.select("term", "w", p1.alias("p1"), "done")
-    return out.select("term", "w", "p1", _region_start(W, P1).alias("p2"), "done")
+    return out.select("term", "w", "p1", _region_start(_w(), _p1()).alias("p2"), "done")
 
 
 def _step1a(df: DataFrame) -> DataFrame:
@@ -120,68 +133,68 @@ def _step1a(df: DataFrame) -> DataFrame:
         if s == "sses":
             return _chop(2)
         if s in ("ied", "ies"):
-            return F.when(F.length(W) > 4, _chop(2)).otherwise(_chop(1))
+            return F.when(F.length(_w()) > 4, _chop(2)).otherwise(_chop(1))
         if s in ("us", "ss"):
-            return W
-        return F.when(W.rlike(f"[{VOWEL}].+s$"), _chop(1)).otherwise(W)
+            return _w()
+        return F.when(_w().rlike(f"[{VOWEL}].+s$"), _chop(1)).otherwise(_w())
     out = _step(df, _longest(["sses", "ied", "ies", "us", "ss", "s"], act))
-    return out.withColumn("done", DONE | W.isin(*FINAL_AFTER_1A))
+    return out.withColumn("done", _done() | _w().isin(*FINAL_AFTER_1A))
 
 
 def _step1b(df: DataFrame) -> DataFrame:
     def act(s):
         if s in ("eed", "eedly"):
-            return F.when(_in_region(P1, s), _replace(s, "ee")).otherwise(W)
+            return F.when(_in_region(_p1(), s), _replace(s, "ee")).otherwise(_w())
         stem = _chop(len(s))
-        short = (F.length(stem) <= P1) & _ends_short_syllable(stem)
+        short = (F.length(stem) <= _p1()) & _ends_short_syllable(stem)
         fixed = (F.when(stem.rlike("(at|bl|iz)$"), F.concat(stem, F.lit("e")))
                  .when(stem.rlike(DOUBLES), F.expr(f"left(w, length(w) - {len(s) + 1})"))
                  .when(short, F.concat(stem, F.lit("e")))
                  .otherwise(stem))
-        return F.when(stem.rlike(f"[{VOWEL}]"), fixed).otherwise(W)
+        return F.when(stem.rlike(f"[{VOWEL}]"), fixed).otherwise(_w())
     return _step(df, _longest(["eedly", "ingly", "edly", "eed", "ing", "ed"], act))
 
 
 def _step1c(df: DataFrame) -> DataFrame:
-    return _step(df, F.when(W.rlike(f"^.+[^{VOWEL}][yY]$"), F.concat(_chop(1), F.lit("i"))).otherwise(W))
+    return _step(df, F.when(_w().rlike(f"^.+[^{VOWEL}][yY]$"), F.concat(_chop(1), F.lit("i"))).otherwise(_w()))
 
 
 def _step2(df: DataFrame) -> DataFrame:
     def act(s):
         repl = dict(STEP2)[s]
-        cond = _in_region(P1, s)
+        cond = _in_region(_p1(), s)
         if s == "ogi":
-            cond = cond & W.endswith("logi")
+            cond = cond & _w().endswith("logi")
         if s == "li":
-            cond = cond & W.rlike(f"[{LI_ENDING}]li$")
-        return F.when(cond, _replace(s, repl)).otherwise(W)
+            cond = cond & _w().rlike(f"[{LI_ENDING}]li$")
+        return F.when(cond, _replace(s, repl)).otherwise(_w())
     return _step(df, _longest([s for s, _ in STEP2], act))
 
 
 def _step3(df: DataFrame) -> DataFrame:
     def act(s):
-        cond = _in_region(P2 if s == "ative" else P1, s)
+        cond = _in_region(_p2() if s == "ative" else _p1(), s)
         if s == "ative":
-            cond = cond & _in_region(P1, s)
-        return F.when(cond, _replace(s, dict(STEP3)[s])).otherwise(W)
+            cond = cond & _in_region(_p1(), s)
+        return F.when(cond, _replace(s, dict(STEP3)[s])).otherwise(_w())
     return _step(df, _longest([s for s, _ in STEP3], act))
 
 
 def _step4(df: DataFrame) -> DataFrame:
     def act(s):
-        cond = _in_region(P2, s)
+        cond = _in_region(_p2(), s)
         if s == "ion":
-            cond = cond & W.rlike("[st]ion$")
-        return F.when(cond, _chop(len(s))).otherwise(W)
+            cond = cond & _w().rlike("[st]ion$")
+        return F.when(cond, _chop(len(s))).otherwise(_w())
     return _step(df, _longest(STEP4, act))
 
 
 def _step5(df: DataFrame) -> DataFrame:
     before_e = _chop(1)
-    drop_e = _in_region(P2, "e") | (_in_region(P1, "e") & ~_ends_short_syllable(before_e))
-    new_w = (F.when(W.endswith("e") & drop_e, before_e)
-             .when(W.endswith("ll") & _in_region(P2, "l"), _chop(1))
-             .otherwise(W))
+    drop_e = _in_region(_p2(), "e") | (_in_region(_p1(), "e") & ~_ends_short_syllable(before_e))
+    new_w = (F.when(_w().endswith("e") & drop_e, before_e)
+             .when(_w().endswith("ll") & _in_region(_p2(), "l"), _chop(1))
+             .otherwise(_w()))
     return _step(df, new_w)
 
 
@@ -194,4 +207,4 @@ def stem_terms(df: DataFrame, term: str = "term") -> DataFrame:
     out = _prepare(df, term)
     for step in (_step1a, _step1b, _step1c, _step2, _step3, _step4, _step5):
         out = step(out)
-    return out.select("term", F.regexp_replace(W, "Y", "y").alias("stem"))
+    return out.select("term", F.regexp_replace(_w(), "Y", "y").alias("stem"))
