@@ -130,12 +130,23 @@ def fit_idf(docs: DataFrame, num_features: int = 3000, min_doc_freq: int = 2,
     return tf, model
 
 
-def idf_table(spark, model) -> DataFrame:
-    """(bucket, doc_freq, idf) for every bucket of a fitted IDF model (model-sized)."""
+def idf_values(spark, model, index_name: str) -> DataFrame:
+    """(index, idf) of a fitted IDF model: one row per feature (model-sized)."""
     idf = model.idf.toArray().tolist()
-    dfreq = list(model.docFreq)
-    rows = [(i, int(dfreq[i]), float(idf[i])) for i in range(len(idf))]
-    return spark.createDataFrame(rows, "bucket int, doc_freq bigint, idf double")
+    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(idf)], f"{index_name} int, idf double")
+
+
+def idf_table(spark, model, entries: DataFrame) -> DataFrame:
+    """(bucket, doc_freq, idf) for every bucket of a fitted IDF model.
+
+    ``entries`` are the (document, bucket, count) rows the model was fitted on.
+    The IDF values come from the model; doc_freq is counted from the entries,
+    because the model reports 0 for buckets below its minimum document frequency.
+    """
+    table = idf_values(spark, model, "bucket")
+    doc_freq = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
+    return (table.join(doc_freq, "bucket", "left")
+            .select("bucket", F.coalesce("doc_freq", F.lit(0)).cast("bigint").alias("doc_freq"), "idf"))
 
 
 def tfidf_vectors(docs: DataFrame, tf: HashingTF, model, key: str = "review_id") -> DataFrame:

@@ -88,7 +88,7 @@ def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """(bucket, doc_freq, idf) for all 3,000 hash buckets, fitted on all labelled reviews."""
     run = ReviewRun(spark, data_dir)
     _, model = feat.fit_idf(run.prepared, 3000, 2)
-    return feat.idf_table(spark, model)
+    return feat.idf_table(spark, model, feat.hashed_tf(run.prepared, 3000))
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +104,9 @@ def idf_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ReviewRun(spark, data_dir)
     vec = feat.count_vectorizer(run.terms, "filtered", "tf").transform(run.prepared)
     model = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2).fit(vec)
-    idf = feat.idf_table(spark, model).withColumnRenamed("bucket", "term_index")
-    return (run.vocabulary.select("term_index", "term").join(F.broadcast(idf), "term_index")
+    # the vocabulary's own document frequencies; the model zeroes them below its minimum
+    idf = feat.idf_values(spark, model, "term_index")
+    return (run.vocabulary.select("term_index", "term", "doc_freq").join(F.broadcast(idf), "term_index")
             .select("term_index", "term", "doc_freq", "idf"))
 
 
