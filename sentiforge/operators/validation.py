@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiforge.functions.text import tokenize
@@ -16,15 +16,17 @@ def review_reasons(reviews: DataFrame) -> DataFrame:
     review exists), 'unlabelled' (NULL category), 'bad_category' (not exactly
     'pos' or 'neg'), 'no_tokens' (the comments give no token). Copies are
     collapsed by an aggregate with map-side combining before the per-review
-    window, so a group of repeated rows never reaches one task whole.
+    per-review comparison, so a group of repeated rows never reaches one task whole. The latest time
+    per review is an aggregate joined back rather than a window: it combines map-side, and adaptive
+    execution can split the join partition of a review with very many versions.
     """
     cols = [c for c in reviews.columns if c not in ("review_id", "updated_at")]
     distinct = (reviews.groupBy("review_id", "updated_at")
                 .agg(F.max(F.struct(*cols)).alias("_r"), F.count(F.lit(1)).alias("copies"))
                 .select("review_id", "updated_at", *[F.col("_r")[c].alias(c) for c in cols], "copies"))
-    latest = F.max("updated_at").over(Window.partitionBy("review_id"))
-    reason = (F.when(F.col("updated_at") < latest, "superseded")
+    latest = reviews.groupBy("review_id").agg(F.max("updated_at").alias("_latest"))
+    reason = (F.when(F.col("updated_at") < F.col("_latest"), "superseded")
               .when(F.col("category").isNull(), "unlabelled")
               .when(~F.col("category").isin(*CLASSES), "bad_category")
               .when(F.size(tokenize("comments")) == 0, "no_tokens"))
-    return distinct.withColumn("reason", reason)
+    return distinct.join(latest, "review_id").withColumn("reason", reason).drop("_latest")

@@ -52,10 +52,18 @@ class ReviewRun:
         """Latest version of every review, any category."""
         return latest_versions(self.reviews, "review_id", "updated_at")
 
+    def current_with(self, *columns: str) -> DataFrame:
+        """Latest version of every review with only ``columns`` besides the key and time.
+
+        Naming the columns before the pick lets the scan read only them.
+        """
+        return latest_versions(self.reviews, "review_id", "updated_at", list(columns))
+
     @cached_property
     def labelled(self) -> DataFrame:
-        """Current reviews whose category is exactly 'pos' or 'neg', checkpointed (read twice)."""
-        return checkpointed(labelled_reviews(self.current))
+        """(review_id, updated_at, category, comments, text) of current reviews whose category is
+        exactly 'pos' or 'neg', checkpointed (read twice)."""
+        return checkpointed(labelled_reviews(self.current_with("category", "comments")))
 
     @cached_property
     def dictionary(self) -> DataFrame:

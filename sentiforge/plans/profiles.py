@@ -69,5 +69,5 @@ def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     >= 0.8. The join is exact: no pair above the floor is missed and exact copies pair with 1.0.
     """
     run = ReviewRun(spark, data_dir)
-    docs = run.current.select("review_id", tokenize("comments").alias("tokens"))
+    docs = run.current_with("comments").select("review_id", tokenize("comments").alias("tokens"))
     return near_duplicate_pairs(docs, "review_id", "tokens")

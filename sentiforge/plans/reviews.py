@@ -29,13 +29,13 @@ def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """(review_id, tokens) of every current review, whatever its category."""
     run = ReviewRun(spark, data_dir)
-    return run.current.select("review_id", tokenize("comments").alias("tokens"))
+    return run.current_with("comments").select("review_id", tokenize("comments").alias("tokens"))
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """(review_id, filtered): tokens of every current review without default English stop words."""
     run = ReviewRun(spark, data_dir)
-    return run.current.select("review_id", remove_stop_words(tokenize("comments")).alias("filtered"))
+    return run.current_with("comments").select("review_id", remove_stop_words(tokenize("comments")).alias("filtered"))
 
 
 def stored_word_list(stop_words: DataFrame, list_name: str) -> list[str]:
@@ -53,7 +53,7 @@ def remove_listed_stopwords(spark: SparkSession, data_dir: str, list_name: str =
     """(review_id, filtered): tokens without the words of a stored stop-word list."""
     run = ReviewRun(spark, data_dir)
     words = stored_word_list(read_stop_words(spark, data_dir), list_name)
-    return run.current.select("review_id", remove_words(tokenize("comments"), words).alias("filtered"))
+    return run.current_with("comments").select("review_id", remove_words(tokenize("comments"), words).alias("filtered"))
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,7 +192,7 @@ def score_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         model, vocab = run.model, run.vocabulary
     terms = feat.vocabulary_terms(vocab)
     names = run.class_names
-    todo = (run.current.filter(F.col("category").isNull())
+    todo = (run.current_with("category", "comments").filter(F.col("category").isNull())
             .select("review_id", "comments"))
     from sentiforge.operators.corpus import add_tokens
     vec = feat.count_vectorizer(terms, "filtered", "features").transform(
