@@ -1,9 +1,9 @@
 """Binary classification metrics over scored rows.
 
 Curve metrics are computed without one-task sorts: rows are first counted
-per distinct score (so a score shared by many rows is one row), scores are
-grouped into fixed score bins, and cumulative counts are a prefix sum over
-the (bounded) bins plus a window inside each bin.
+per distinct score (so a score shared by many rows is one row), the distinct
+scores are range-partitioned, and cumulative counts are running sums inside
+each range shifted by the totals of the higher ranges.
 """
 
 from __future__ import annotations
@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Number of score bins for the distributed prefix sums (p1 lies in [0, 1]).
-SCORE_BINS = 4096
-
+from sentiforge.session import ensure_checkpoint_dir
 
 def confusion(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: n, tp, fn, fp, tn, balanced_accuracy, accuracy.
@@ -34,25 +32,33 @@ def confusion(scored: DataFrame, label: str = "label", prediction: str = "predic
                     F.when(F.col("n") > 0, (F.col("tp") + F.col("tn")) / F.col("n")).alias("accuracy"))
 
 
-def score_counts(scored: DataFrame, score: str = "p1", label: str = "label", bins: int = SCORE_BINS) -> DataFrame:
+def score_counts(scored: DataFrame, score: str = "p1", label: str = "label",
+                 num_partitions: int | None = None) -> DataFrame:
     """Per distinct score: (score, n_pos, n_neg, pos_above, neg_above).
 
-    ``*_above`` count rows with a strictly greater score. Bin totals (at most
-    ``bins`` rows) get an unpartitioned prefix sum; within a bin, a window
-    partitioned by bin adds the higher scores of the same bin.
+    ``*_above`` count rows with a strictly greater score. The per-score counts
+    (one row per distinct score, so a score shared by many rows is one row)
+    are range-partitioned by score and written once; each range gets running
+    sums inside itself, shifted by the totals of all higher ranges. Only the
+    per-range totals (one row per partition) pass through an unpartitioned
+    window, and a crowd of nearly equal scores is split across ranges.
     """
+    n = num_partitions or scored.sparkSession.sparkContext.defaultParallelism
     per = (scored.groupBy(F.col(score).alias("score"))
            .agg(F.count_if(F.col(label) == 1.0).alias("n_pos"), F.count_if(F.col(label) == 0.0).alias("n_neg")))
-    binned = per.withColumn("bin", F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int"))
-    tot = binned.groupBy("bin").agg(F.sum("n_pos").alias("bp"), F.sum("n_neg").alias("bn"))
-    later = Window.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
-    tot = tot.select("bin", F.coalesce(F.sum("bp").over(later), F.lit(0)).alias("bin_pos_above"),
-                     F.coalesce(F.sum("bn").over(later), F.lit(0)).alias("bin_neg_above"))
-    inner = Window.partitionBy("bin").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
-    out = (binned.join(F.broadcast(tot), "bin")
-           .withColumn("pos_above", F.col("bin_pos_above") + F.coalesce(F.sum("n_pos").over(inner), F.lit(0)))
-           .withColumn("neg_above", F.col("bin_neg_above") + F.coalesce(F.sum("n_neg").over(inner), F.lit(0))))
-    return out.select("score", "n_pos", "n_neg", "pos_above", "neg_above")
+    ensure_checkpoint_dir(scored.sparkSession)
+    # written once, so the running sums and the range totals see the same ranges
+    ranged = per.repartitionByRange(n, F.desc("score")).withColumn("_part", F.spark_partition_id()).checkpoint()
+    inner = Window.partitionBy("_part").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    local = (ranged.withColumn("_pos_in", F.coalesce(F.sum("n_pos").over(inner), F.lit(0)))
+             .withColumn("_neg_in", F.coalesce(F.sum("n_neg").over(inner), F.lit(0))))
+    tot = ranged.groupBy("_part").agg(F.sum("n_pos").alias("_bp"), F.sum("n_neg").alias("_bn"))
+    higher = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tot.select("_part", F.coalesce(F.sum("_bp").over(higher), F.lit(0)).alias("_pos_off"),
+                         F.coalesce(F.sum("_bn").over(higher), F.lit(0)).alias("_neg_off"))
+    out = local.join(F.broadcast(offsets), "_part")
+    return out.select("score", "n_pos", "n_neg", (F.col("_pos_off") + F.col("_pos_in")).alias("pos_above"),
+                      (F.col("_neg_off") + F.col("_neg_in")).alias("neg_above"))
 
 
 def roc_auc(scored: DataFrame, score: str = "p1", label: str = "label") -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentiforge.session import ensure_checkpoint_dir
+
 #: Weights are compared after rounding to this many decimals, so the summation
 #: order of floating-point arithmetic cannot reorder near-ties.
 WEIGHT_DECIMALS = 9
@@ -61,9 +63,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     counts (one row per partition) pass through an unpartitioned window.
     """
     n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    # written once, so the local numbers and the range sizes see the same ranges
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
