@@ -140,3 +140,11 @@ def test_decoding_of_ill_formed_bytes(spark):
     text = df.select(decode_utf8(df.content).alias("t")).collect()[0].t
     assert text == "﻿Good\r\nfilm\tcaf� ok�"
     assert text == raw.decode("utf-8", errors="replace")
+
+
+def test_upserted_corpus_equals_the_rebuilt_corpus(spark, data_dir):
+    run = jobs.FolderRun(spark, data_dir)
+    rebuilt = run.corpus.join(run.files.select("path", "modified_at"), "path")
+    cols = ["path", "text", "category", "modified_at"]
+    upserted = jobs.refresh_corpus_upsert(spark, data_dir)
+    assert sorted(upserted.select(cols).collect()) == sorted(rebuilt.select(cols).collect())
