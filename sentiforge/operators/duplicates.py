@@ -6,6 +6,8 @@ shingle globally by its document frequency, rarest first; two sets with
 Jaccard >= t must share a shingle among the first |s| - ceil(t |s|) + 1 of
 each. Joining on those prefix shingles therefore misses no pair, and since
 prefixes hold each document's rarest shingles, the join groups stay small.
+Prefixes are taken over 64-bit hashes of the shingles; a pair could only be
+missed if two of its shingles collided, and no pair is ever added by one.
 Exact copies are collapsed to one representative set before the join, so
 a group of copies, however large, never enters it; candidates are then
 verified with their exact Jaccard, and pairs of sets are expanded back to
@@ -58,18 +60,22 @@ def near_duplicate_pairs(docs: DataFrame, key: str = "review_id", tokens: str =
               .withColumn("slices", F.ceil(F.col("k") / F.lit(PAIR_CHUNK)).cast("int")))
     reps = groups.select("rep", "shingles", "n")
 
-    flat = reps.select("rep", "n", F.explode("shingles").alias("s"), F.xxhash64(F.col("s")).alias("hs"))
+    # Candidates are found on 64-bit shingle hashes, so the large exploded table and its shuffles
+    # carry longs, not strings; the exact string sets decide below, so a collision never adds a pair.
+    hashed = (reps.select("rep", "n", F.array_distinct(F.transform("shingles", lambda x: F.xxhash64(x))).alias("h"))
+              .withColumn("nh", F.size("h")))
+    flat = hashed.select("rep", "n", "nh", F.explode("h").alias("hs"))
     freq = flat.groupBy("hs").agg(F.count(F.lit(1)).alias("df"))
     ranked = (flat.join(freq, "hs")
-              .withColumn("r", F.row_number().over(Window.partitionBy("rep").orderBy("df", "hs", "s"))))
-    need = ((F.lit(num) * F.col("n") + F.lit(den - 1)) / F.lit(den)).cast("int")
-    prefix = ranked.filter(F.col("r") <= F.col("n") - need + 1).select("rep", "n", "s")
+              .withColumn("r", F.row_number().over(Window.partitionBy("rep").orderBy("df", "hs"))))
+    need = ((F.lit(num) * F.col("nh") + F.lit(den - 1)) / F.lit(den)).cast("int")
+    prefix = ranked.filter(F.col("r") <= F.col("nh") - need + 1).select("rep", "n", "hs")
 
-    a = prefix.select(F.col("rep").alias("a"), F.col("n").alias("na"), "s")
-    b = prefix.select(F.col("rep").alias("b"), F.col("n").alias("nb"), "s")
+    a = prefix.select(F.col("rep").alias("a"), F.col("n").alias("na"), "hs")
+    b = prefix.select(F.col("rep").alias("b"), F.col("n").alias("nb"), "hs")
     fits = ((F.col("a") < F.col("b"))
             & (F.col("nb") * den >= F.col("na") * num) & (F.col("na") * den >= F.col("nb") * num))
-    cand = a.join(b, "s").filter(fits).select("a", "b").distinct()
+    cand = a.join(b, "hs").filter(fits).select("a", "b").distinct()
 
     sa = reps.select(F.col("rep").alias("a"), F.col("shingles").alias("sa"))
     sb = reps.select(F.col("rep").alias("b"), F.col("shingles").alias("sb"))
