@@ -153,7 +153,7 @@ def refresh_corpus_upsert(spark: SparkSession, data_dir: str, cutoff=None) -> Da
     checked before the result is returned.
     """
     import datetime as dt
-    from sentiforge.operators.upsert import upsert_corpus
+    from sentiforge.operators.upsert import assert_same_rows, upsert_corpus
     cutoff = cutoff or dt.datetime(2026, 4, 1)
     listing = read_review_files(spark, data_dir)
     before = listing.filter(F.col("modified_at") < F.lit(cutoff))
@@ -163,8 +163,7 @@ def refresh_corpus_upsert(spark: SparkSession, data_dir: str, cutoff=None) -> Da
     v0 = write_table(first.corpus.join(first.files.select("path", "modified_at"), "path"), f"{base}/v0")
     v1 = write_table(upsert_corpus(spark, v0, after, CORPUS_ROOT), f"{base}/v1")
     v2 = write_table(upsert_corpus(spark, v1, after, CORPUS_ROOT), f"{base}/v2")
-    if v1.exceptAll(v2).limit(1).count() or v2.exceptAll(v1).limit(1).count():
-        raise AssertionError("a rerun of the same merge changed the corpus table")
+    assert_same_rows(v1, v2, "a rerun of the same merge changed the corpus table")
     return v2.select("path", "text", "category", "modified_at")
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiforge.operators.upsert import assert_same_rows
 from sentiforge.operators.validation import review_reasons
 from sentiforge.operators.versions import latest_before, merge_newer
 from sentiforge.plans.context import checkpointed, ReviewRun
@@ -41,12 +42,6 @@ def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined
 
 
-def _assert_same(a: DataFrame, b: DataFrame, what: str) -> None:
-    """Fail unless two tables hold the same rows (checked with two distributed set differences)."""
-    if a.exceptAll(b).limit(1).count() or b.exceptAll(a).limit(1).count():
-        raise AssertionError(f"{what}: tables differ")
-
-
 def merge_review_versions(spark: SparkSession, data_dir: str, cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
     """Current-review table built incrementally: initial load before ``cutoff``, then upserts.
 
@@ -61,5 +56,5 @@ def merge_review_versions(spark: SparkSession, data_dir: str, cutoff: dt.datetim
     updates = reviews.filter(F.col("updated_at") >= F.lit(cutoff))
     merged = write_table(merge_newer(initial, updates, "review_id", "updated_at"), f"{base}/v1")
     again = write_table(merge_newer(merged, updates, "review_id", "updated_at"), f"{base}/v2")
-    _assert_same(merged, again, "rerun of the same merge")
+    assert_same_rows(merged, again, "rerun of the same merge")
     return again

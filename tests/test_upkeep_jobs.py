@@ -29,3 +29,16 @@ def test_accepted_rows_are_the_labelled_corpus_with_tokens(spark, sf001):
     summary = spark.read.parquet(run.path("validation", "summary")).collect()[0]
     assert summary.rows_read == spark.read.parquet(f"{sf001}/reviews.parquet").count()
     assert summary.exact_repeats_dropped == summary.rows_read - summary.distinct_rows
+
+
+def test_table_fingerprint_tells_tables_apart(spark):
+    from sentiforge.operators.upsert import table_fingerprint
+    schema = "k bigint, a string, b string"
+    base = [(1, "x", None), (2, None, "x"), (3, "y", "z")]
+    same = spark.createDataFrame(list(reversed(base)), schema).repartition(3)
+    fp = table_fingerprint(spark.createDataFrame(base, schema))
+    assert table_fingerprint(same) == fp
+    swapped_nulls = [(1, None, "x"), (2, "x", None), (3, "y", "z")]
+    assert table_fingerprint(spark.createDataFrame(swapped_nulls, schema)) != fp
+    assert table_fingerprint(spark.createDataFrame(base + [base[0]], schema)) != fp
+    assert table_fingerprint(spark.createDataFrame([(1, "x", None), (2, None, "x"), (3, "y", "Z")], schema)) != fp
