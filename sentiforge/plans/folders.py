@@ -7,13 +7,21 @@ reader gives for a real folder (:func:`sentiforge.sources.tables.read_landing_fo
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiforge.functions.split import fold_of, split_draw, split_side
 from sentiforge.functions.text import extract_words
 from sentiforge.operators import files as fo
+from sentiforge.operators import metrics, model as mdl
+from sentiforge.operators.corpus import add_tokens, attach_labels, label_dictionary
+from sentiforge.operators.features import count_vectorizer, fit_vocabulary, vocabulary_terms
+from sentiforge.operators.ranking import top_keywords
+from sentiforge.operators.upsert import assert_same_rows, upsert_corpus
+from sentiforge.operators.weights import log_odds_weights
 from sentiforge.plans.context import checkpointed
 from sentiforge.session import output_path
 from sentiforge.sources.csv import read_corpus_csv, write_corpus_csv
@@ -152,8 +160,6 @@ def refresh_corpus_upsert(spark: SparkSession, data_dir: str, cutoff=None) -> Da
     replay of the same merge must leave the table unchanged, which is
     checked before the result is returned.
     """
-    import datetime as dt
-    from sentiforge.operators.upsert import assert_same_rows, upsert_corpus
     cutoff = cutoff or dt.datetime(2026, 4, 1)
     listing = read_review_files(spark, data_dir)
     before = listing.filter(F.col("modified_at") < F.lit(cutoff))
@@ -167,10 +173,8 @@ def refresh_corpus_upsert(spark: SparkSession, data_dir: str, cutoff=None) -> Da
     return v2.select("path", "text", "category", "modified_at")
 
 
-def stemmed_documents(corpus: DataFrame, seed: int = 100) -> DataFrame:
+def stemmed_documents(corpus: DataFrame, seed: int = 100) -> tuple[DataFrame, DataFrame]:
     """Training rows of a prepared corpus keyed by path: tokens, label, split draw, side and fold."""
-    from sentiforge.functions.split import fold_of, split_draw, split_side
-    from sentiforge.operators.corpus import add_tokens, attach_labels, label_dictionary
     labelled = corpus.withColumn("text", F.coalesce("text", F.lit("")))
     dictionary = label_dictionary(labelled)
     docs = (add_tokens(attach_labels(labelled, dictionary))
@@ -182,7 +186,6 @@ def stemmed_documents(corpus: DataFrame, seed: int = 100) -> DataFrame:
 
 def stemmed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary the stemmed folder corpus trains on (stop words removed after stemming)."""
-    from sentiforge.operators.features import fit_vocabulary, vocabulary_terms
     docs, _ = stemmed_documents(FolderRun(spark, data_dir).corpus)
     vocab = checkpointed(fit_vocabulary(checkpointed(docs), "filtered", 0.03))
     vocabulary_terms(vocab)
@@ -191,9 +194,6 @@ def stemmed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stemmed_top_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Ten keywords per class of the stemmed folder corpus from smoothed log-odds weights."""
-    from sentiforge.operators.features import fit_vocabulary
-    from sentiforge.operators.ranking import top_keywords
-    from sentiforge.operators.weights import log_odds_weights
     docs, dictionary = stemmed_documents(FolderRun(spark, data_dir).corpus)
     docs = checkpointed(docs)
     vocab = checkpointed(fit_vocabulary(docs, "filtered", 0.03))
@@ -208,9 +208,6 @@ def train_from_folders(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     Trains the count-feature logistic model on the CSV as read back (split
     keyed by path), writes its metric row and returns the k keywords per class.
     """
-    from sentiforge.operators import metrics, model as mdl
-    from sentiforge.operators.features import count_vectorizer, fit_vocabulary, vocabulary_terms
-    from sentiforge.operators.ranking import top_keywords
     prepare_corpus(spark, data_dir)
     run = FolderRun(spark, data_dir)
     corpus = read_corpus_csv(spark, run.path("prepared_corpus_csv"), infer_schema=False)
