@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentiforge.operators import features as feat
 from sentiforge.operators import metrics, model as mdl, ranking
 from sentiforge.operators.corpus import add_tokens
-from sentiforge.plans.context import ReviewRun
+from sentiforge.plans.context import NUM_FOLDS, ReviewRun
 from sentiforge.sources.outputs import write_table
 
 #: Penalty strengths of the regularization path.
@@ -96,6 +96,29 @@ def keyword_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     return ranking.top_keywords(w, run.class_names, k)
 
 
+def keyword_stability(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How much the k keywords per class move between the cross-validation folds' models.
+
+    One 10-iteration model per fold, fitted on the training rows outside that fold (the feature
+    table is written once and every fit reads it). Output per class and term listed by at least one
+    model: (category, term, n_folds, best_rank, mean_rank), where n_folds counts the models that
+    list the term and mean_rank averages its rank over those. A term listed by all five models is a
+    stable keyword; one listed once depends on which reviews were trained on.
+    """
+    run = TrainingRun(spark, data_dir)
+    names = run.class_names
+    lists = None
+    for fold in range(NUM_FOLDS):
+        model = mdl.fit_logistic(run.train_features.filter(F.col("fold") != fold))
+        weights = run.weights(model).filter(F.col("term_index") >= 0)
+        listed = ranking.top_keywords(weights, names, k).withColumn("fold", F.lit(fold))
+        lists = listed if lists is None else lists.unionByName(listed)
+    lists = write_table(lists, run.path("fold_keywords"))
+    return (lists.groupBy("category", "term")
+            .agg(F.count(F.lit(1)).alias("n_folds"), F.min("rank").alias("best_rank"),
+                 F.avg("rank").alias("mean_rank")))
+
+
 def classify_with_reference_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training run with MLlib's seeded ``randomSplit`` (0.8/0.2, seed 100) instead of the hash split.
 

@@ -118,3 +118,19 @@ def test_binned_roc_area_is_close_to_exact(spark, request, which):
         assert est is None
     else:
         assert abs(est - exact) <= 0.005
+
+
+def test_keyword_stability_counts_every_fold_list(spark, sf001):
+    rows = training.keyword_stability(spark, sf001).collect()
+    assert rows
+    by_class = {}
+    for r in rows:
+        by_class.setdefault(r.category, []).append(r)
+        assert 1 <= r.n_folds <= 5
+        assert 1 <= r.best_rank <= r.mean_rank <= 10
+    # five lists of ten keywords per class
+    assert {c: sum(r.n_folds for r in rs) for c, rs in by_class.items()} == {"pos": 50, "neg": 50}
+    # the stable keywords of the full model mostly reappear
+    full = {(r.category, r.term) for r in training.keyword_report(spark, sf001).collect()}
+    listed = {(r.category, r.term) for r in rows}
+    assert len(full & listed) >= len(full) // 2
