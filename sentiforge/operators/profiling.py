@@ -95,3 +95,26 @@ def vocabulary_size_by_min_df(prepared: DataFrame, floors: Sequence[float]) -> D
                               F.when(F.col("_total") > 0, F.col(f"_c{i}") / F.col("_total")).alias("coverage"))
                      for i, f in enumerate(floors)])
     return one.select(F.inline(rows))
+
+
+def letter_profile(current: DataFrame, text: str = "comments", category: str = "category") -> DataFrame:
+    """Per class group: how much of the reviews' letters are outside ASCII, which the tokenizer drops.
+
+    Groups: 'pos' and 'neg' (exact), 'unlabelled' (NULL), 'other'. Output: (grp, n_reviews,
+    n_letters, n_non_ascii_letters, non_ascii_share, n_mostly_non_ascii), where a letter is any
+    Unicode letter, the share is over all letters of the group (NULL without letters), and a review
+    is mostly non-ASCII when over half of its letters are. One aggregate, combined map-side.
+    """
+    body = F.coalesce(F.col(text), F.lit(""))
+    letters = F.length(F.regexp_replace(body, r"[^\p{L}]", ""))
+    ascii_letters = F.length(F.regexp_replace(body, "[^A-Za-z]", ""))
+    grp = (F.when(F.col(category).isin("pos", "neg"), F.col(category))
+           .when(F.col(category).isNull(), "unlabelled").otherwise("other"))
+    per = current.select(grp.alias("grp"), letters.alias("_l"), (letters - ascii_letters).alias("_n"))
+    out = (per.groupBy("grp")
+           .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum("_l").cast("bigint").alias("n_letters"),
+                F.sum("_n").cast("bigint").alias("n_non_ascii_letters"),
+                F.count_if(F.col("_n") * 2 > F.col("_l")).alias("n_mostly_non_ascii")))
+    share = F.when(F.col("n_letters") > 0, F.col("n_non_ascii_letters") / F.col("n_letters"))
+    return out.select("grp", "n_reviews", "n_letters", "n_non_ascii_letters", share.alias("non_ascii_share"),
+                      "n_mostly_non_ascii")

@@ -71,3 +71,13 @@ def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ReviewRun(spark, data_dir)
     docs = run.current_with("comments").select("review_id", tokenize("comments").alias("tokens"))
     return near_duplicate_pairs(docs, "review_id", "tokens")
+
+
+def review_language_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class group of current reviews: letters outside ASCII, which the tokenizer splits away.
+
+    A class whose reviews are often written in other scripts loses most of its words to the
+    training tokenizer; this profile shows how much, before a model is trained on it.
+    """
+    run = ReviewRun(spark, data_dir)
+    return profiling.letter_profile(run.current_with("category", "comments"))

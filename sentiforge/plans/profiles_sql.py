@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the jobs of :mod:`sentiforge.plans.profiles` return."""
 
-from sentiforge.plans.sql_common import PREPARED_CTE, STOP_LIST_SQL, VOCAB_CTE, with_ctes
+from sentiforge.plans.sql_common import CURRENT_CTE, PREPARED_CTE, STOP_LIST_SQL, VOCAB_CTE, with_ctes
 
 CLASS_PROFILE_SQL = with_ctes(PREPARED_CTE, """
 SELECT category, count(*) AS n_docs, count(*) FILTER (WHERE len(tokens) = 0) AS n_empty,
@@ -55,3 +55,18 @@ FROM floors
 TOP_DOC_FREQ_TERMS_SQL = with_ctes(VOCAB_CTE, """
 SELECT term, doc_freq FROM stats ORDER BY doc_freq DESC, term ASC LIMIT 100
 """)
+
+LETTER_PROFILE_SQL = with_ctes(CURRENT_CTE + """,
+per AS (
+  SELECT CASE WHEN category IN ('pos', 'neg') THEN category
+              WHEN category IS NULL THEN 'unlabelled' ELSE 'other' END AS grp,
+         length(regexp_replace(coalesce(comments, ''), '[^\\p{L}]', '', 'g')) AS l,
+         length(regexp_replace(coalesce(comments, ''), '[^\\p{L}]', '', 'g'))
+           - length(regexp_replace(coalesce(comments, ''), '[^A-Za-z]', '', 'g')) AS n
+  FROM cur
+)""", """
+SELECT grp, count(*) AS n_reviews, sum(l)::BIGINT AS n_letters, sum(n)::BIGINT AS n_non_ascii_letters,
+       CASE WHEN sum(l) > 0 THEN sum(n) / sum(l) END AS non_ascii_share,
+       count(*) FILTER (WHERE n * 2 > l) AS n_mostly_non_ascii
+FROM per GROUP BY grp
+""")

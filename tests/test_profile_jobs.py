@@ -12,6 +12,7 @@ CASES = [
     (jobs.stopword_coverage, sql.STOP_LIST_COVERAGE_SQL),
     (jobs.vocabulary_size_by_min_df, sql.FLOOR_SIZES_SQL),
     (jobs.approx_top_terms, sql.TOP_DOC_FREQ_TERMS_SQL),
+    (jobs.review_language_profile, sql.LETTER_PROFILE_SQL),
 ]
 
 
@@ -51,3 +52,32 @@ def test_length_quantiles_rank_error(spark, request, which):
         target = r.q * size
         assert r.n_tokens in vals
         assert lo - 0.01 * size <= target <= hi + 0.01 * size
+
+
+def test_letter_profile_on_hand_made_reviews(spark):
+    from sentiforge.operators.profiling import letter_profile
+    rows = [
+        ("pos", "Great film"),                   # ASCII only
+        ("pos", "caf\u00e9 \u212a \uff21\uff22"),   # accent, Kelvin sign, full-width letters
+        ("neg", "\u3053\u308c\u306f ok \U0001F600 42"),  # kana, emoji, digits
+        ("neg", None),
+        (None, "\u0645\u0631\u062d\u0628\u0627"),   # Arabic letters only
+        ("POS", "!!!"),
+    ]
+    df = spark.createDataFrame(rows, "category string, comments string")
+    got = {r.grp: r for r in letter_profile(df).collect()}
+    expected = {}
+    for cat, text in rows:
+        grp = cat if cat in ("pos", "neg") else ("unlabelled" if cat is None else "other")
+        t = text or ""
+        n_l = sum(c.isalpha() for c in t)
+        n_a = sum(c.isascii() and c.isalpha() for c in t)
+        e = expected.setdefault(grp, [0, 0, 0, 0])
+        e[0] += 1
+        e[1] += n_l
+        e[2] += n_l - n_a
+        e[3] += (n_l - n_a) * 2 > n_l
+    assert {g: [r.n_reviews, r.n_letters, r.n_non_ascii_letters, r.n_mostly_non_ascii]
+            for g, r in got.items()} == expected
+    assert got["other"].non_ascii_share is None
+    assert got["unlabelled"].non_ascii_share == 1.0
