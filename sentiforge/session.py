@@ -19,6 +19,10 @@ RECOMMENDED_CONF = {
     # checkpoints of a job's intermediate tables are removed once no DataFrame refers to them,
     # so the shared checkpoint folder does not grow with every run
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # stream state (kept versions per review, hourly windows held for late rows) lives on local
+    # disk in RocksDB instead of executor memory; fixed for a stream once its checkpoint exists
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 OUTPUT_CONF_KEY = "sentiforge.output.dir"
