@@ -26,3 +26,13 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, query):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), data_dir, query)
+
+
+def test_stage_tables_keep_empty_results_and_types(spark):
+    from sentiforge.plans.context import checkpointed
+    df = spark.createDataFrame([(1, ["a", "b"])], "review_id bigint, tokens array<string>")
+    empty = checkpointed(df.filter("review_id < 0"))
+    assert empty.count() == 0
+    assert [f.dataType.simpleString() for f in empty.schema] == ["bigint", "array<string>"]
+    again = checkpointed(df)
+    assert [tuple(r) for r in again.collect()] == [(1, ["a", "b"])]
