@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,8 @@ from sentiforge.functions.split import fold_of, split_draw, split_side
 from sentiforge.operators.corpus import add_tokens, attach_labels, label_dictionary, labelled_reviews
 from sentiforge.operators.features import fit_vocabulary, vocabulary_terms
 from sentiforge.operators.versions import latest_versions
-from sentiforge.session import output_path, shared_root
+from sentiforge.session import output_path
+from sentiforge.sources.outputs import checkpointed
 from sentiforge.sources.tables import read_reviews
 
 #: Defaults of the training run: split seed and share, vocabulary floor.
@@ -22,18 +22,6 @@ MIN_DF = 0.03
 NUM_FOLDS = 5
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as a Parquet table in the shared folder and continue from the written files.
-
-    This cuts the lineage like ``checkpoint()`` and survives lost executors, but the columnar files
-    let later steps read only the columns they use and write faster than serialized rows. Each call
-    writes a folder of its own, so a DataFrame read from an earlier one is never overwritten.
-    """
-    path = "/".join([shared_root(df.sparkSession), "sentiforge", "stages", uuid.uuid4().hex])
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 class ReviewRun:
     """The stages of one training run over a review export, built on first use.
 
