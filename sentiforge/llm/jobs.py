@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentiforge.llm import encoding, language, licenses, quality
+from sentiforge.llm import encoding, language, licenses, near_duplicates, quality
 from sentiforge.sources.tables import read_table
 
 
@@ -32,3 +32,8 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from the documents that aren't held out."""
     return language.predict_language(read_table(spark, data_dir, "documents"))
+
+
+def group_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), 3, 0.85)
