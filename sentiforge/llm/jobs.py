@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sentiforge.llm import encoding, language, licenses, near_duplicates, quality
+from sentiforge.llm import (encoding, exact_search, language, language_model, licenses, line_templates, mixing, near_duplicates,
+                            near_search, quality)
 from sentiforge.sources.tables import read_table
 
 
@@ -37,3 +39,31 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), 3, 0.85)
+
+
+def drop_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of every document without lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "text", "lines_dropped")
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from the documents that aren't held out."""
+    return language_model.score_texts(read_table(spark, data_dir, "documents"))
+
+
+def search_exactly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding, scored in whole numbers."""
+    return exact_search.exact_top_k(read_table(spark, data_dir, "embeddings")).withColumn("score", F.col("score").cast("long"))
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading plan of a mix of all sources: block and place of each document in each of its passes."""
+    rows = read_table(spark, data_dir, "documents").select(
+        F.col("doc_id").alias("row_id"), "source", mixing.count_words("text").alias("tokens"))
+    return mixing.mix_sources(rows).withColumnRenamed("row_id", "doc_id")
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the twenty nearest neighbours of every twentieth embedding."""
+    return near_search.near_neighbours(read_table(spark, data_dir, "embeddings"))
