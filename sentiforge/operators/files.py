@@ -10,9 +10,6 @@ from sentiforge.functions.text import extract_words
 from sentiforge.operators.features import term_statistics
 from sentiforge.operators.versions import latest_versions
 
-#: Above this many distinct words the stem table is joined with a shuffle instead of broadcast.
-BROADCAST_STEMS_MAX_ROWS = 2_000_000
-
 
 def relative_path(path: Column, root: str) -> Column:
     """``path`` without the corpus root prefix (the path itself when outside the root)."""
@@ -20,9 +17,9 @@ def relative_path(path: Column, root: str) -> Column:
     return F.regexp_replace(path, "^\\Q" + root + "\\E", "")
 
 
-def current_files(listing: DataFrame) -> DataFrame:
-    """Latest version of every path of a folder listing (copies collapse)."""
-    return latest_versions(listing, "path", "modified_at")
+def current_files(listing: DataFrame, *columns: str) -> DataFrame:
+    """Latest version of every path of a folder listing (copies collapse), with ``columns`` or else all."""
+    return latest_versions(listing, "path", "modified_at", columns)
 
 
 def file_reasons(files: DataFrame, root: str) -> DataFrame:
@@ -80,16 +77,12 @@ def stem_table(words: DataFrame) -> DataFrame:
     return stem_terms(words.select("term"), "term")
 
 
-def join_stems(occurrences: DataFrame, stems: DataFrame, n_stems: int) -> DataFrame:
+def join_stems(occurrences: DataFrame, stems: DataFrame) -> DataFrame:
     """(path, pos, term, stem): each occurrence with the stem of its lower-cased form.
 
-    The stem table is broadcast only when its row count (measured after it
-    was written) is under ``BROADCAST_STEMS_MAX_ROWS``; beyond that the join
-    shuffles both sides by word and adaptive execution splits hot words.
+    Adaptive execution chooses the join by the measured size of the stem table and splits hot words.
     """
     side = stems.select(F.col("term").alias("_t"), "stem")
-    if n_stems <= BROADCAST_STEMS_MAX_ROWS:
-        side = F.broadcast(side)
     return (occurrences.join(side, F.lower(F.col("term")) == F.col("_t"), "inner")
             .select("path", F.col("pos").cast("int"), "term", "stem"))
 
@@ -109,7 +102,7 @@ def assemble_documents(files: DataFrame, stemmed: DataFrame) -> DataFrame:
 
 def folder_profile(listing: DataFrame, root: str) -> DataFrame:
     """Per top-level folder: files, files the scan uses, empty files, bytes and the label given."""
-    checked = file_reasons(current_files(listing), root)
+    checked = file_reasons(current_files(listing, "length"), root)
     return (checked.groupBy("folder")
             .agg(F.count(F.lit(1)).alias("n_files"), F.count_if(F.col("reason").isNull()).alias("n_counted"),
                  F.count_if(F.col("length") == 0).alias("n_empty"),

@@ -43,7 +43,7 @@ def score_counts(scored: DataFrame, score: str = "p1", label: str = "label",
     per-range totals (one row per partition) pass through an unpartitioned
     window, and a crowd of nearly equal scores is split across ranges.
     """
-    n = num_partitions or scored.sparkSession.sparkContext.defaultParallelism
+    n = num_partitions or int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per = (scored.groupBy(F.col(score).alias("score"))
            .agg(F.count_if(F.col(label) == 1.0).alias("n_pos"), F.count_if(F.col(label) == 0.0).alias("n_neg")))
     ensure_checkpoint_dir(scored.sparkSession)
@@ -65,10 +65,10 @@ def roc_auc(scored: DataFrame, score: str = "p1", label: str = "label") -> DataF
     """One row: roc_auc, the share of (label-1, label-0) pairs ordered right, ties counting half."""
     sc = score_counts(scored, score, label)
     agg = sc.agg(F.sum(F.col("n_pos") * (F.col("n_neg") / 2.0)
-                       + F.col("n_neg") * F.col("pos_above")).alias("won"),
+                       + F.col("n_neg").cast("double") * F.col("pos_above")).alias("won"),
                  F.sum("n_pos").alias("p"), F.sum("n_neg").alias("q"))
     return agg.select(F.when((F.col("p") > 0) & (F.col("q") > 0),
-                             F.col("won") / (F.col("p") * F.col("q"))).alias("roc_auc"))
+                             F.col("won") / (F.col("p").cast("double") * F.col("q"))).alias("roc_auc"))
 
 
 def evaluate_binary(scored: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def approx_roc_auc(scored: DataFrame, score: str = "p1", label: str = "label", b
                                            F.count_if(F.col(label) == 0.0).alias("n_neg"))
     above = Window.orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
     h = hist.withColumn("pos_above", F.coalesce(F.sum("n_pos").over(above), F.lit(0)))
-    agg = h.agg(F.sum(F.col("n_pos") * (F.col("n_neg") / 2.0) + F.col("n_neg") * F.col("pos_above")).alias("won"),
+    agg = h.agg(F.sum(F.col("n_pos") * (F.col("n_neg") / 2.0) + F.col("n_neg").cast("double") * F.col("pos_above")).alias("won"),
                 F.sum("n_pos").alias("p"), F.sum("n_neg").alias("q"))
     return agg.select(F.when((F.col("p") > 0) & (F.col("q") > 0),
-                             F.col("won") / (F.col("p") * F.col("q"))).alias("roc_auc"))
+                             F.col("won") / (F.col("p").cast("double") * F.col("q"))).alias("roc_auc"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiforge.functions.split import fold_of, split_draw, split_side
-from sentiforge.operators.corpus import add_tokens, attach_labels, label_dictionary, labelled_reviews
+from sentiforge.operators.corpus import CLASSES, add_tokens, attach_labels, label_dictionary, labelled_reviews
 from sentiforge.operators.features import fit_vocabulary, vocabulary_terms
 from sentiforge.operators.versions import latest_versions
 from sentiforge.session import output_path
@@ -57,12 +57,29 @@ class ReviewRun:
     @cached_property
     def labelled(self) -> DataFrame:
         """(review_id, updated_at, category, comments, text) of current reviews whose category is
-        exactly 'pos' or 'neg', checkpointed (read twice)."""
-        return checkpointed(labelled_reviews(self.current_with("category", "comments")))
+        exactly 'pos' or 'neg'."""
+        return labelled_reviews(self.current_with("category", "comments"))
+
+    @cached_property
+    def classes(self) -> DataFrame:
+        """(review_id, updated_at, category) of the labelled reviews; no text is read."""
+        return self.current_with("category").filter(F.col("category").isin(*CLASSES))
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        return label_dictionary(self.labelled)
+        return checkpointed(label_dictionary(self.classes))
+
+    def with_sides(self, labelled: DataFrame) -> DataFrame:
+        """Add ``label``, the seeded draw ``h``, ``split`` and ``fold`` to labelled reviews."""
+        return (attach_labels(labelled, self.dictionary)
+                .withColumn("h", split_draw("review_id", self.seed))
+                .withColumn("split", split_side("h", self.train_fraction))
+                .withColumn("fold", F.when(F.col("split") == "train", fold_of("h", NUM_FOLDS))))
+
+    @cached_property
+    def sides(self) -> DataFrame:
+        """(review_id, updated_at, category, label, h, split, fold) of the labelled reviews, without text."""
+        return self.with_sides(self.classes)
 
     @cached_property
     def class_names(self) -> dict[float, str]:
@@ -72,13 +89,8 @@ class ReviewRun:
     @cached_property
     def prepared(self) -> DataFrame:
         """(review_id, category, comments, text, tokens, filtered, label, h, split, fold), checkpointed."""
-        draw = split_draw("review_id", self.seed)
-        df = (add_tokens(attach_labels(self.labelled, self.dictionary))
-              .select("review_id", "category", "comments", "text", "tokens", "filtered", "label")
-              .withColumn("h", draw)
-              .withColumn("split", split_side("h", self.train_fraction))
-              .withColumn("fold", F.when(F.col("split") == "train", fold_of("h", NUM_FOLDS))))
-        return checkpointed(df)
+        return checkpointed(add_tokens(self.with_sides(self.labelled)).select(
+            "review_id", "category", "comments", "text", "tokens", "filtered", "label", "h", "split", "fold"))
 
     @cached_property
     def train(self) -> DataFrame:

@@ -49,8 +49,8 @@ class FolderRun:
 
     @cached_property
     def checked(self) -> DataFrame:
-        """Current files with their relative path, folder, name and rejection reason."""
-        return fo.file_reasons(fo.current_files(self.listing), self.root)
+        """Current files with their relative path, folder, name and rejection reason; no content is read."""
+        return fo.file_reasons(fo.current_files(self.listing, "length"), self.root)
 
     @cached_property
     def files(self) -> DataFrame:
@@ -69,7 +69,7 @@ class FolderRun:
     @cached_property
     def stemmed(self) -> DataFrame:
         occ = fo.word_occurrences(self.files)
-        return fo.join_stems(occ, self.stems, self.stems.count())
+        return fo.join_stems(occ, self.stems)
 
     @cached_property
     def corpus(self) -> DataFrame:
@@ -88,7 +88,8 @@ def scan_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, folder, category) of every counted file by the class-folder prefix rule."""
-    return FolderRun(spark, data_dir).files.select("path", "folder", "category")
+    return (FolderRun(spark, data_dir).checked.filter(F.col("reason").isNull())
+            .select("path", "folder", fo.folder_label(F.col("folder")).alias("category")))
 
 
 def extract_words_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,11 @@ def write_corpus_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, path)
 
 
-def read_corpus(spark: SparkSession, path: str, infer_schema: bool = True) -> DataFrame:
+def read_corpus(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
     """(comments, category) of a corpus CSV, bound by header name whatever the column order.
 
-    An empty field reads as '' (never NULL) and the text 'null' stays a string.
+    Both stay strings as written, also where all look like numbers or dates. An empty field reads as ''
+    (never NULL) and the text 'null' stays a string.
     """
     df = read_csv(spark, path, infer_schema)
     cols = {c.lower(): c for c in df.columns}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sentiforge.operators import metrics, ranking, scoring
 from sentiforge.operators.weights import log_odds_intercept, log_odds_weights as lo_weights, term_weights as pair
+from sentiforge.operators.corpus import add_tokens
 from sentiforge.plans.context import ReviewRun
 
 
@@ -77,5 +78,6 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_stage(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The n labelled reviews with the smallest ids: comments beside tokens, filtered tokens and label."""
     run = ReviewRun(spark, data_dir)
-    return (run.prepared.select("review_id", "comments", "tokens", "filtered", "label")
-            .orderBy("review_id").limit(n))
+    first = run.labelled.orderBy("review_id").limit(n)  # tokenized after the choice
+    return (add_tokens(run.with_sides(first)).select("review_id", "comments", "tokens", "filtered", "label")
+            .orderBy("review_id"))

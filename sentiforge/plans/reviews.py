@@ -11,6 +11,7 @@ from sentiforge.operators import features as feat
 from sentiforge.operators.versions import latest_versions
 from sentiforge.plans.context import ReviewRun
 from sentiforge.sources.outputs import write_table
+from sentiforge.sources.outputs import checkpointed
 from sentiforge.sources.tables import read_stop_words
 
 
@@ -126,25 +127,25 @@ def hashed_bucket_collisions(spark: SparkSession, data_dir: str, num_features: i
 
 def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """(review_id, split): seeded, partitioning-independent 80/20 train/test sides."""
-    return ReviewRun(spark, data_dir).prepared.select("review_id", "split")
+    return ReviewRun(spark, data_dir).sides.select("review_id", "split")
 
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(split, n_docs): labelled reviews on each side of the split."""
-    return (ReviewRun(spark, data_dir).prepared.groupBy("split")
+    return (ReviewRun(spark, data_dir).sides.groupBy("split")
             .agg(F.count(F.lit(1)).alias("n_docs")))
 
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """(fold, n_docs, n_label1): cross-validation folds of the training rows."""
     run = ReviewRun(spark, data_dir)
-    return (run.train.groupBy("fold")
+    return (run.sides.filter(F.col("split") == "train").groupBy("fold")
             .agg(F.count(F.lit(1)).alias("n_docs"), F.count_if(F.col("label") == 1.0).alias("n_label1")))
 
 
 def fit_vocabulary_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary fitted on training rows only, so test text cannot shape the features."""
     run = ReviewRun(spark, data_dir)
-    vocab = feat.fit_vocabulary(run.train, "filtered", run.min_df)
+    vocab = checkpointed(feat.fit_vocabulary(run.train, "filtered", run.min_df))
     feat.vocabulary_terms(vocab)
     return vocab

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +50,11 @@ class TrainingRun(ReviewRun):
 
     @cached_property
     def model(self) -> LogisticRegressionModel:
-        """The training run's model (10 iterations, L2 0.3), saved with its vocabulary."""
+        """The training run's model (10 iterations, L2 0.3), saved with its vocabulary and label dictionary."""
         m = mdl.fit_logistic(self.train_features)
         m.write().overwrite().save(self.path("model"))
         write_table(self.vocabulary, self.path("vocabulary"))
+        write_table(self.dictionary, self.path("labels"))
         return m
 
     def weights(self, model: LogisticRegressionModel) -> DataFrame:
@@ -210,12 +212,15 @@ def score_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = TrainingRun(spark, data_dir)
     try:
-        model = LogisticRegressionModel.load(run.path("model"))
-        vocab = spark.read.parquet(run.path("vocabulary"))
-    except Exception:  # nothing saved yet for this input: train once
-        model, vocab = run.model, run.vocabulary
+        labels = spark.read.parquet(run.path("labels"))  # written last, so the model and vocabulary are there
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        model, vocab, labels = run.model, run.vocabulary, run.dictionary  # nothing saved yet for this input
+    else:
+        model, vocab = LogisticRegressionModel.load(run.path("model")), spark.read.parquet(run.path("vocabulary"))
     terms = feat.vocabulary_terms(vocab)
-    names = run.class_names
+    names = {row.label: row.category for row in labels.collect()}  # two rows
     todo = (run.current_with("category", "comments").filter(F.col("category").isNull())
             .select("review_id", "comments"))
     vec = feat.count_vectorizer(terms, "filtered", "features").transform(

@@ -153,26 +153,18 @@ ARRIVALS = T.StructType([
 ])
 
 
-def stream_hourly_arrivals(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None,
-                           lateness: str = "180 days") -> DataFrame:
+def stream_hourly_arrivals(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts of review versions by class as the export streams in, late versions included.
 
-    Each distinct (hour window, group, review, version) is kept once in the
-    aggregation state, so repeats count once across batches; the watermark
-    keeps a window's state for ``lateness`` after the newest event seen,
-    longer than any late arrival of the export.
+    Each batch writes its distinct (hour window, group, review, version) rows, and repeats across
+    batches collapse when the table is read, so a row counts however late it arrives.
     """
-    base = output_path(spark, data_dir, "stream_hourly_arrivals_v1")
+    base = output_path(spark, data_dir, "stream_hourly_arrivals_v2")
     stream = file_stream(spark, table_path(data_dir, "reviews"), REVIEWS_SCHEMA, files_per_trigger)
     grp = (F.when(F.col("category").isin("pos", "neg"), F.col("category"))
            .when(F.col("category").isNull(), "unlabelled").otherwise("other"))
-    keyed = (stream.withWatermark("updated_at", lateness)
-             .groupBy(F.window("updated_at", "1 hour").alias("w"), grp.alias("grp"), "review_id",
-                      F.unix_micros("updated_at").alias("version"))
-             .count())
-    out = keyed.select(F.col("w.start").alias("window_start"), "grp", "review_id",
-                       F.timestamp_micros("version").alias("updated_at"))
-    run_available(out.writeStream.outputMode("update").foreachBatch(batch_writer(f"{base}/changes", lambda b, i: b)),
+    rows = stream.select(F.date_trunc("hour", "updated_at").alias("window_start"), grp.alias("grp"), "review_id", "updated_at")
+    run_available(rows.writeStream.foreachBatch(batch_writer(f"{base}/changes", lambda b, i: b.dropDuplicates())),
                   f"{base}/checkpoint")
     rows = read_changelog(spark, f"{base}/changes", ARRIVALS).select("window_start", "grp", "review_id", "updated_at")
     distinct = rows.dropDuplicates()
