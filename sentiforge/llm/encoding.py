@@ -27,7 +27,7 @@ SPACE = "▁"
 #: Runs that each worker remembers, and the characters of the longest run for the matrix.
 KEPT_RUNS, LONGEST_ROW = 300_000, 64
 #: Characters of text encoded together.
-GROUP_CHARS = 3_000_000
+GROUP_CHARS = 1_000_000
 _NEVER = np.float32(np.inf)
 
 

@@ -209,7 +209,7 @@ def predict_language(documents: DataFrame, whole_rows: bool = False) -> DataFram
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
         for batch in batches:
-            texts = batch.column("text")
+            texts = batch.column("document").field("text") if whole_rows else batch.column("text")
             letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             best, score = network.pooled(texts) if network else (None, np.zeros(len(texts)))
             names = np.array(network.languages, object)[best] if network else np.full(len(texts), UNKNOWN, object)
@@ -217,7 +217,7 @@ def predict_language(documents: DataFrame, whole_rows: bool = False) -> DataFram
             kept = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([batch.column(name) for name in kept] + found, [*kept, "lang_pred", "score"])
 
-    rows = documents.select("text", "doc_id", held_out("doc_id", 5, 0).alias("held_out"),
-                            *([F.struct("*").alias("document")] if whole_rows else []))
+    rows = documents.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"),
+                            F.struct("*").alias("document") if whole_rows else "text")
     kinds = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema if field.name != "text")
     return rows.mapInArrow(predict, f"{kinds}, lang_pred string, score double")
