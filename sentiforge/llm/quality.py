@@ -139,7 +139,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows_per_class: int = R
     shares = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
     if len(shares) < 2:
         return None
-    chosen = sample_per_class(known, "label", "doc_id", rows_per_class)
+    chosen = F.broadcast(sample_per_class(known, "label", "doc_id", rows_per_class))  # bounded by rows_per_class
     rows = training_features(documents.select("doc_id", "text").join(chosen, "doc_id")).toArrow()
     examples = [(label, np.array(buckets.values), np.array(share.values)) for label, buckets, share in zip(
         rows["label"].to_pylist(), rows["buckets"], rows["shares"])]
