@@ -1,14 +1,11 @@
-"""Per-batch changelog tables and per-key "newest version wins" state for streams."""
+"""Per-batch changelog tables of streams, read with the newest version of each key."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sentiforge.operators.versions import latest_versions
 
@@ -53,37 +50,8 @@ def current_from_changelog(spark: SparkSession, root: str, schema: T.StructType,
     return latest_versions(read_changelog(spark, root, schema), key, order)
 
 
-def newest_per_key(stream: DataFrame, key: str, order: str) -> DataFrame:
-    """Pass on only rows newer than every earlier row of their key.
-
-    The state per key is one timestamp, kept in the checkpointed state store,
-    so late, older versions and exact repeats are dropped across batches.
-    """
-    schema = stream.schema
-
-    def keep_newer(k, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last = state.get[0] if state.exists else None
-        best = None
-        for pdf in pdfs:
-            if len(pdf):
-                cand = pdf.loc[[pdf[order].idxmax()]]
-                if best is None or cand[order].iloc[0] > best[order].iloc[0]:
-                    best = cand
-        if best is not None and (last is None or best[order].iloc[0] > pd.Timestamp(last)):
-            state.update((best[order].iloc[0],))
-            yield best
-
-    state_schema = T.StructType([T.StructField("last", T.TimestampType())])
-    return stream.groupBy(key).applyInPandasWithState(
-        keep_newer, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
 def run_available(query_builder, checkpoint: str):
     """Start a stream that processes everything available now, then stops; wait for it."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
-
-
-def empty_if_null(c: str):
-    return F.coalesce(F.col(c), F.lit(""))

@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,12 +14,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sentiforge.functions.text import remove_stop_words, tokenize
 from sentiforge.operators.scoring import score_with_weights
+from sentiforge.operators.versions import latest_versions
 from sentiforge.operators.weights import log_odds_intercept, log_odds_weights
 from sentiforge.plans.context import ReviewRun
 from sentiforge.session import output_path
 from sentiforge.sources.tables import REVIEW_FILES_SCHEMA, REVIEWS_SCHEMA, table_path
-from sentiforge.streaming.changelog import (batch_writer, current_from_changelog, file_stream, newest_per_key,
-                                           read_changelog, run_available)
+from sentiforge.streaming.changelog import (batch_writer, current_from_changelog, file_stream, read_changelog,
+                                           run_available)
 
 CORPUS_ROOT = "/landing/review_corpus/"
 
@@ -33,16 +35,14 @@ def ingest_corpus_stream(spark: SparkSession, data_dir: str, files_per_trigger:
                          root: str = CORPUS_ROOT) -> DataFrame:
     """Keep the stemmed, labelled corpus current as file versions land; return the final table.
 
-    Per path only a version newer than every earlier one goes on. Each batch
-    prepares those versions with the batch stages (decode, words, stems) and
-    appends them to the corpus changelog; files that don't count are
+    Each batch prepares its newest version of every path with the batch stages
+    (decode, words, stems) and appends it to the corpus changelog; files that don't count are
     appended too, as deletions, and to a reject table with their reason.
     The corpus table is the newest entry per path that counts.
     """
     from sentiforge.plans.folders import FolderRun
-    base = output_path(spark, data_dir, "stream_corpus_v1")
+    base = output_path(spark, data_dir, "stream_corpus_v2")
     stream = file_stream(spark, table_path(data_dir, "review_files"), REVIEW_FILES_SCHEMA, files_per_trigger)
-    newest = newest_per_key(stream, "path", "modified_at")
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         run = FolderRun(spark, data_dir, root=root, listing=batch)
@@ -54,7 +54,7 @@ def ingest_corpus_stream(spark: SparkSession, data_dir: str, files_per_trigger:
                                  F.lit(False).alias("counted"))
         return counted.select("path", "text", "category", "modified_at", "counted").unionByName(dropped)
 
-    run_available(newest.writeStream.foreachBatch(batch_writer(f"{base}/changes", prepare)), f"{base}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(batch_writer(f"{base}/changes", prepare)), f"{base}/checkpoint")
     cur = current_from_changelog(spark, f"{base}/changes", CORPUS_CHANGES, "path", "modified_at")
     return cur.filter(F.col("counted")).select("path", "text", "category", "modified_at")
 
@@ -70,30 +70,34 @@ SCORE_CHANGES = T.StructType([
 def stream_score_reviews(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Score review versions as they arrive with a model fitted once beforehand; one score per review.
 
-    The model (log-odds weights and intercept of the training run) is
-    computed in batch and written before the stream starts; each batch
-    scores only versions newer than the review's kept one.
+    The model (log-odds weights and intercept of the training run) is computed
+    in batch and written before the stream first starts; later starts use the
+    saved one, so all scores of the table come from one model.
     """
-    run = ReviewRun(spark, data_dir)
-    base = output_path(spark, data_dir, "stream_scores_v1")
-    weights = log_odds_weights(run.train, run.vocabulary).select("term_index", "term", "weight")
-    weights.write.mode("overwrite").parquet(f"{base}/model/weights")
-    run.train.select(log_odds_intercept(run.train).alias("intercept")).limit(1) \
-        .write.mode("overwrite").parquet(f"{base}/model/intercept")
+    base = output_path(spark, data_dir, "stream_scores_v2")
+    try:
+        spark.read.parquet(f"{base}/model/intercept")  # written last, so the weights are there
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        run = ReviewRun(spark, data_dir)
+        weights = log_odds_weights(run.train, run.vocabulary).select("term_index", "term", "weight")
+        weights.write.mode("overwrite").parquet(f"{base}/model/weights")
+        run.train.select(log_odds_intercept(run.train).alias("intercept")).limit(1) \
+            .write.mode("overwrite").parquet(f"{base}/model/intercept")
     model = spark.read.parquet(f"{base}/model/weights")
     intercept = spark.read.parquet(f"{base}/model/intercept").collect()[0].intercept
 
     stream = file_stream(spark, table_path(data_dir, "reviews"), REVIEWS_SCHEMA, files_per_trigger)
-    newest = newest_per_key(stream.select("review_id", "updated_at", "category", "comments"),
-                            "review_id", "updated_at")
 
     def score(batch: DataFrame, batch_id: int) -> DataFrame:
-        docs = batch.select("review_id", "updated_at", "category",
-                            remove_stop_words(tokenize("comments")).alias("filtered"))
+        newest = latest_versions(batch, "review_id", "updated_at", ["category", "comments"])
+        docs = newest.select("review_id", "updated_at", "category",
+                             remove_stop_words(tokenize("comments")).alias("filtered"))
         return score_with_weights(docs, model, intercept, keep=["updated_at", "category"]).select(
             "review_id", "updated_at", "category", "margin", "p1", "prediction")
 
-    run_available(newest.writeStream.foreachBatch(batch_writer(f"{base}/changes", score)), f"{base}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(batch_writer(f"{base}/changes", score)), f"{base}/checkpoint")
     cur = current_from_changelog(spark, f"{base}/changes", SCORE_CHANGES, "review_id", "updated_at")
     return cur.select("review_id", "updated_at", "category", "margin", "p1", "prediction")
 

@@ -1,6 +1,7 @@
 """Streaming jobs: their final tables against SQL over the whole table, and against the batch jobs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sentiforge.plans import folders
 from sentiforge.streaming import jobs
@@ -29,3 +30,25 @@ def test_ingested_corpus_equals_batch_corpus(spark, request, which):
     expected = batch.corpus.join(batch.files.select("path", "modified_at"), "path")
     cols = ["path", "text", "category", "modified_at"]
     assert sorted(streamed.select(cols).collect()) == sorted(expected.select(cols).collect())
+
+
+def test_scores_after_a_restart_come_from_the_saved_model(spark, tmp_path):
+    def land(day, ids, good):
+        spark.createDataFrame([(i,) for i in ids], "review_id long").select(
+            "review_id", F.lit(1).cast("long").alias("film_id"), F.lit(None).cast("long").alias("critic_id"),
+            F.to_timestamp(F.lit(f"2025-01-{day:02}")).alias("updated_at"),
+            F.when(F.col("review_id") % 2 == good, "pos").otherwise("neg").alias("category"),
+            F.when(F.col("review_id") % 2 == 0, "splendid film").otherwise("dreadful film").alias("comments"),
+        ).coalesce(1).write.mode("append").parquet(str(tmp_path / "reviews.parquet"))
+
+    def scores():
+        return {row.review_id: row for row in jobs.stream_score_reviews(spark, str(tmp_path), files_per_trigger=1).collect()}
+
+    land(10, range(60), good=0)
+    before = scores()
+    land(20, range(40), good=1)  # newer versions with the opposite classes would turn a refitted model round
+    land(5, range(50, 70), good=0)  # late: only the new reviews count
+    after = scores()
+    assert {i: row.updated_at.day for i, row in after.items()} == {i: 20 if i < 40 else 10 if i < 60 else 5 for i in range(70)}
+    assert all(after[i].p1 == before[i].p1 for i in before)
+    assert after[0].p1 > 0.5 > after[1].p1 or after[0].p1 < 0.5 < after[1].p1
