@@ -141,16 +141,6 @@ def folder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.folder_profile(read_review_files(spark, data_dir), CORPUS_ROOT)
 
 
-def read_prepared_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared corpus as read back from its CSV folder (written first if missing)."""
-    run = FolderRun(spark, data_dir)
-    try:
-        return read_corpus_csv(spark, run.path("prepared_corpus_csv"), infer_schema=False)
-    except Exception:  # not prepared yet for this input
-        prepare_corpus(spark, data_dir)
-        return read_corpus_csv(spark, run.path("prepared_corpus_csv"), infer_schema=False)
-
-
 def refresh_corpus_upsert(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     """The prepared corpus kept current by merging file versions that landed after the last run.
 

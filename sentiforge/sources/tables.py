@@ -58,9 +58,10 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     Spark's ``binaryFile`` source lists every file under ``root`` (any depth,
     hidden names included by turning off the default path filters is not
     possible, so Spark itself skips names starting with '_' or '.'), which is
-    the same shape as a stored listing table.
+    the same shape as a stored listing table. Local files are listed by their
+    plain path, without ``file:``.
     """
     df = (spark.read.format("binaryFile")
           .option("recursiveFileLookup", "true")
           .load(root))
-    return df.selectExpr("path", "modificationTime AS modified_at", "length", "content")
+    return df.selectExpr("regexp_replace(path, '^file:/+', '/') AS path", "modificationTime AS modified_at", "length", "content")

@@ -88,7 +88,8 @@ def stream_score_reviews(spark: SparkSession, data_dir: str, files_per_trigger:
     model = spark.read.parquet(f"{base}/model/weights")
     intercept = spark.read.parquet(f"{base}/model/intercept").collect()[0].intercept
 
-    stream = file_stream(spark, table_path(data_dir, "reviews"), REVIEWS_SCHEMA, files_per_trigger)
+    stream = file_stream(spark, table_path(data_dir, "reviews"), REVIEWS_SCHEMA, files_per_trigger).select(
+        "review_id", "updated_at", "category", "comments")
 
     def score(batch: DataFrame, batch_id: int) -> DataFrame:
         newest = latest_versions(batch, "review_id", "updated_at", ["category", "comments"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sentiforge.operators.metrics import approx_roc_auc
 from sentiforge.plans import folders, handoff, reviews
 from sentiforge.sources.csv import write_corpus_csv
+from sentiforge.sources.tables import read_landing_folder
 from sentiforge.streaming.jobs import stream_hourly_arrivals
 
 
@@ -39,3 +40,14 @@ def test_roc_area_of_billions_of_rows(spark, monkeypatch):
     count_if = F.count_if
     monkeypatch.setattr("sentiforge.operators.metrics.F.count_if", lambda c: count_if(c) * 5_000_000_000)
     assert approx_roc_auc(scored).first().roc_auc == 1.0
+
+
+def test_real_folder_is_scanned_by_its_plain_path(spark, tmp_path):
+    root = tmp_path / "corpus"
+    for name, text in (("pos/a.txt", "Loved it"), ("neg/b.txt", "Hated it"), ("loose.txt", "not in a class folder")):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(text)
+    run = folders.FolderRun(spark, str(tmp_path), root=str(root), listing=read_landing_folder(spark, str(root)))
+    rows = run.files.select("path", "category", "text").collect()
+    assert sorted(map(tuple, rows)) == [
+        (str(root / "neg/b.txt"), "neg", "Hated it"), (str(root / "pos/a.txt"), "pos", "Loved it")]
