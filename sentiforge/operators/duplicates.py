@@ -38,6 +38,41 @@ def shingle_sets(docs: DataFrame, key: str = "review_id", tokens: str = "tokens"
     return out.withColumn("n", F.size("shingles"))
 
 
+def similar_sets(sets: DataFrame, num: int = 4, den: int = 5, within: tuple[str, ...] = ()) -> DataFrame:
+    """(a, b, jaccard) for every two of ``sets`` (rep, shingles, n) with Jaccard >= num/den.
+
+    Only sets that agree in all columns ``within`` are compared. Candidates are found on 64-bit hashes,
+    so the large exploded table and its shuffles carry longs, not strings; the exact string sets decide
+    below, so a collision never adds a pair.
+    """
+    hashed = (sets.select("rep", "n", F.array_distinct(F.transform(
+        "shingles", lambda x: F.xxhash64(*within, x))).alias("h")).withColumn("nh", F.size("h")))
+    flat = hashed.select("rep", "n", "nh", F.explode("h").alias("hs"))
+    freq = flat.groupBy("hs").agg(F.count(F.lit(1)).alias("df"))
+    ranked = (flat.join(freq, "hs")
+              .withColumn("r", F.row_number().over(Window.partitionBy("rep").orderBy("df", "hs"))))
+    need = ((F.lit(num) * F.col("nh") + F.lit(den - 1)) / F.lit(den)).cast("int")
+    prefix = ranked.filter(F.col("r") <= F.col("nh") - need + 1).select("rep", "n", "hs")
+
+    a = prefix.select(F.col("rep").alias("a"), F.col("n").alias("na"), "hs")
+    b = prefix.select(F.col("rep").alias("b"), F.col("n").alias("nb"), "hs")
+    fits = ((F.col("a") < F.col("b"))
+            & (F.col("nb") * den >= F.col("na") * num) & (F.col("na") * den >= F.col("nb") * num))
+    return confirm_pairs(a.join(b, "hs").filter(fits).select("a", "b").distinct(), sets, within).filter(
+        F.col("jaccard") * den >= F.lit(num))
+
+
+def confirm_pairs(pairs: DataFrame, sets: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """``pairs`` (a, b) that agree in all columns ``within``, with the exact ``jaccard`` of their shingle sets."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("rep").alias(side), F.col("shingles").alias(f"s{side}"),
+                                       *[F.col(name).alias(f"{name}_{side}") for name in within]), side)
+    for name in within:
+        pairs = pairs.filter(F.col(f"{name}_a") == F.col(f"{name}_b"))
+    inter = F.size(F.array_intersect("sa", "sb"))
+    return pairs.select("a", "b", (inter / (F.size("sa") + F.size("sb") - inter)).alias("jaccard"))
+
+
 #: Members of one copy group handled together when listing its pairs; a group of k copies is cut
 #: into ceil(k / PAIR_CHUNK) slices so no task lists more than PAIR_CHUNK squared pairs.
 PAIR_CHUNK = 2048
@@ -60,29 +95,7 @@ def near_duplicate_pairs(docs: DataFrame, key: str = "review_id", tokens: str =
               .withColumn("slices", F.ceil(F.col("k") / F.lit(PAIR_CHUNK)).cast("int")))
     reps = groups.select("rep", "shingles", "n")
 
-    # Candidates are found on 64-bit shingle hashes, so the large exploded table and its shuffles
-    # carry longs, not strings; the exact string sets decide below, so a collision never adds a pair.
-    hashed = (reps.select("rep", "n", F.array_distinct(F.transform("shingles", lambda x: F.xxhash64(x))).alias("h"))
-              .withColumn("nh", F.size("h")))
-    flat = hashed.select("rep", "n", "nh", F.explode("h").alias("hs"))
-    freq = flat.groupBy("hs").agg(F.count(F.lit(1)).alias("df"))
-    ranked = (flat.join(freq, "hs")
-              .withColumn("r", F.row_number().over(Window.partitionBy("rep").orderBy("df", "hs"))))
-    need = ((F.lit(num) * F.col("nh") + F.lit(den - 1)) / F.lit(den)).cast("int")
-    prefix = ranked.filter(F.col("r") <= F.col("nh") - need + 1).select("rep", "n", "hs")
-
-    a = prefix.select(F.col("rep").alias("a"), F.col("n").alias("na"), "hs")
-    b = prefix.select(F.col("rep").alias("b"), F.col("n").alias("nb"), "hs")
-    fits = ((F.col("a") < F.col("b"))
-            & (F.col("nb") * den >= F.col("na") * num) & (F.col("na") * den >= F.col("nb") * num))
-    cand = a.join(b, "hs").filter(fits).select("a", "b").distinct()
-
-    sa = reps.select(F.col("rep").alias("a"), F.col("shingles").alias("sa"))
-    sb = reps.select(F.col("rep").alias("b"), F.col("shingles").alias("sb"))
-    inter = F.size(F.array_intersect("sa", "sb"))
-    jac = inter / (F.size("sa") + F.size("sb") - inter)
-    close = (cand.join(sa, "a").join(sb, "b").select("a", "b", jac.alias("jaccard"))
-             .filter(F.col("jaccard") * den >= F.lit(num)))
+    close = similar_sets(reps, num, den)
 
     # Set pairs to document pairs: every close pair of sets, and every set held by several documents.
     group_pairs = close.unionByName(
