@@ -22,9 +22,12 @@ def read_corpus(spark: SparkSession, path: str, infer_schema: bool = False) -> D
     """(comments, category) of a corpus CSV, bound by header name whatever the column order.
 
     Both stay strings as written, also where all look like numbers or dates. An empty field reads as ''
-    (never NULL) and the text 'null' stays a string.
+    (never NULL) and the text 'null' stays a string. A missing column is an error that names it.
     """
     df = read_csv(spark, path, infer_schema)
     cols = {c.lower(): c for c in df.columns}
+    for name in ("Comments", "Category"):
+        if name.lower() not in cols:
+            raise ValueError(f"{path} has no column {name}")
     return df.select(F.coalesce(F.col(cols["comments"]).cast("string"), F.lit("")).alias("comments"),
                      F.col(cols["category"]).cast("string").alias("category"))
