@@ -8,6 +8,7 @@ reader gives for a real folder (:func:`sentiforge.sources.tables.read_landing_fo
 from __future__ import annotations
 
 import datetime as dt
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from sentiforge.plans.context import checkpointed
 from sentiforge.session import output_path
 from sentiforge.sources.csv import read_corpus_csv, write_corpus_csv
 from sentiforge.sources.outputs import write_table
-from sentiforge.sources.tables import read_review_files
+from sentiforge.sources.tables import read_landing_folder, read_review_files
 
 #: Root of the landing folder as it appears in listed paths.
 CORPUS_ROOT = "/landing/review_corpus/"
@@ -126,6 +127,21 @@ def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus
 
 
+def prepare_corpus_from_disk(spark: SparkSession, folder: str) -> DataFrame:
+    """(file, text, category): the stemmed, labelled corpus of a real folder; ``file`` is relative to it.
+
+    The corpus is also written as a CSV folder with a header. A folder without a usable file is an error.
+    """
+    root = re.sub("^file:/+", "/", folder).rstrip("/") + "/"
+    run = FolderRun(spark, root, root, read_landing_folder(spark, root))
+    corpus = write_table(run.corpus.select(F.expr(f"substr(path, {len(root) + 1})").alias("file"), "text", "category"),
+                         run.path("prepared_corpus_table"))
+    if corpus.isEmpty():
+        raise ValueError(f"{folder} has no review file in a class folder")
+    write_corpus_csv(corpus, run.path("prepared_corpus_csv"))
+    return corpus
+
+
 def _rejected(run: FolderRun) -> DataFrame:
     return run.checked.filter(F.col("reason").isNotNull()).select("path", "reason")
 

@@ -51,3 +51,19 @@ def test_real_folder_is_scanned_by_its_plain_path(spark, tmp_path):
     rows = run.files.select("path", "category", "text").collect()
     assert sorted(map(tuple, rows)) == [
         (str(root / "neg/b.txt"), "neg", "Hated it"), (str(root / "pos/a.txt"), "pos", "Loved it")]
+
+
+def test_corpus_of_a_real_folder(spark, tmp_path):
+    root = tmp_path / "pos reviews"  # the name of a parent folder gives no category
+    for name, text in (("pos/a.txt", "Loved movies"), ("neg/b.txt", "Hated movies"), ("neg/c.txt", "Hated movies"),
+                       ("top.txt", "skip"), ("pos/_part.txt", "skip"), ("neg/.part.txt", "skip"),
+                       ("pos/extra/deep.txt", "skip"), ("neg/empty.txt", "")):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(text)
+    for path in (str(root), f"file:{root}/"):
+        assert sorted(map(tuple, folders.prepare_corpus_from_disk(spark, path).collect())) == [
+            ("neg/b.txt", "hate movi", "neg"), ("neg/c.txt", "hate movi", "neg"), ("pos/a.txt", "love movi", "pos")]
+    (tmp_path / "none" / "pos" / "deep").mkdir(parents=True)
+    (tmp_path / "none" / "top.txt").write_text("skip")
+    with pytest.raises(ValueError, match="no review file"):
+        folders.prepare_corpus_from_disk(spark, str(tmp_path / "none"))
