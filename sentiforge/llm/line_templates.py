@@ -1,10 +1,12 @@
 """Drop lines whose template recurs across documents.
 
-A line's place in the template tree is fixed by its number of words and its first words. Below that,
-words with digits are variable fields, and so is any one of three stretches of the other words: a line
-belongs to up to four templates, one with all stretches and three with one of them left open. A template
-that recurs in several documents is boilerplate if it stands among different lines; lines that always
-have the same neighbours belong to copies of a whole document, which are no matter of single lines.
+Words with digits are variable fields. A long line belongs to three templates, each with another third of its
+words left open, so a line with one variable stretch still shares a template. A shorter line has one template.
+
+A template that recurs is boilerplate if it stands in different places. Its place in a document is given by the
+nearest lines on both sides that are at most half as frequent as itself; so the lines of a repeated passage are
+judged by what stands around the whole passage. In copies of a document everything is as frequent as the line
+itself, so all of them are one place, and their lines stay unless they recur elsewhere too.
 """
 
 from __future__ import annotations
@@ -16,82 +18,163 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentiforge.llm.text_arrays import LOWER_CODES, find_words, hash_runs, mixed, slices
+from sentiforge.llm.text_arrays import LOWER_CODES, Slice, find_words, hash_runs, mixed, slices
 from sentiforge.sources.outputs import checkpointed
 
-#: First words that lead down the tree, and words from which a line may have an open stretch.
-LEADING_WORDS, OPEN_FROM = 3, 12
-_FIELD, _EDGE = np.uint64(0x51ED270B), np.uint64(0x2545F491)
+#: Words from which a line has open thirds.
+OPEN_FROM = 12
+#: A document with fewer than one in so many lines of its own is a copy with a few lines changed.
+OWN_LINES = 10
+#: Lines whose places are looked up together.
+LINES_AT_ONCE = 1 << 18
+_FIELD, _STEP = np.uint64(0x51ED270B), np.uint64(0x9E3779B97F4A7C15)
+
+
+def hash_line_words(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its hash; all words with digits have the same."""
+    words = find_words(part)
+    hashes = hash_runs(LOWER_CODES[part.data], words.starts, words.ends)
+    digits = np.append(0, np.cumsum((part.data >= 48) & (part.data <= 57)))
+    hashes[digits[words.ends] > digits[words.starts]] = _FIELD
+    return words.starts, hashes
 
 
-def line_templates(lines: DataFrame, least_words: int) -> DataFrame:
-    """(text_id, line, template, around, first) for the templates of every line with enough words.
+def line_templates(documents: DataFrame, least_documents: int, least_words: int) -> DataFrame:
+    """(text_id, line, place, lines, template, needed, first) for the templates of every line with words.
 
-    ``around`` describes the lines before and after; ``first`` marks a template's first line in its text.
+    ``line`` counts all lines of the text; ``place`` and ``lines`` count those with words. A template recurs from
+    ``needed`` different places on; 0 marks one that only tells which lines are alike. ``first`` marks a template's
+    first line in its text.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("text_id").to_numpy()
             for part in slices(batch.column("text")):
+                word_starts, hashes = hash_line_words(part)
+                if not len(hashes):
+                    continue
                 breaks = np.flatnonzero(part.data == 10)
                 starts = np.union1d(part.offsets[:-1][np.diff(part.offsets) > 0], breaks + 1)
-                starts = starts[starts < len(part.data)]
-                words = find_words(part)
-                if not len(words.starts):
-                    continue
-                hashes = hash_runs(LOWER_CODES[part.data], words.starts, words.ends)
-                digits = np.append(0, np.cumsum((part.data >= 48) & (part.data <= 57)))
-                hashes[digits[words.ends] > digits[words.starts]] = _FIELD
+                first = np.searchsorted(word_starts, starts)
+                count = np.diff(np.append(first, len(hashes)))
+                starts, first, count = (x[count > 0] for x in (starts, first, count))
                 document = np.searchsorted(part.offsets, starts, "right") - 1
                 number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, part.offsets[document])
-                first = np.searchsorted(words.starts, starts)
-                count = np.diff(np.append(first, len(hashes)))
-                lead = np.minimum(count, LEADING_WORDS)
-                path = mixed(hash_runs(hashes, first, first + lead) + count.astype(np.uint64))
-                # copies with changed words keep most lengths and beginnings of the lines around
-                same = document[1:] == document[:-1]
-                before = np.append(_EDGE, np.where(same, path[:-1], _EDGE))
-                after = np.append(np.where(same, path[1:], _EDGE), _EDGE)
-                around = mixed(before * np.uint64(3) + after)
-                cuts = [first + lead + (count - lead) * i // 3 for i in range(4)]
-                stretches = [mixed(hash_runs(hashes, a, b) + np.uint64(i)) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-                rows, templates = [], []
-                for open_ in (None, 0, 1, 2):
-                    chosen = np.flatnonzero(count >= (least_words if open_ is None else max(OPEN_FROM, least_words)))
-                    key = path + np.uint64(0 if open_ is None else open_ + 1)
-                    for i, stretch in enumerate(stretches):
+                edges = np.searchsorted(document, np.arange(len(part.offsets)))
+                place, size = np.arange(len(document)) - edges[document], np.diff(edges)[document]
+
+                found = []
+                short = np.flatnonzero(count < OPEN_FROM)
+                needed = np.where(count[short] >= least_words, least_documents, 0)
+                found.append((short, mixed(hash_runs(hashes, first[short], first[short] + count[short])), needed))
+                long = np.flatnonzero(count >= OPEN_FROM)
+                begin, words = first[long], count[long]
+                # changed copies of a line mostly agree in the smallest or largest hash of four words in a row
+                if len(long):
+                    fours = hashes.copy()
+                    for i in (1, 2, 3):
+                        fours[:-i] = fours[:-i] * _STEP + hashes[i:]
+                    fours, spans = mixed(fours), np.column_stack([begin, begin + words - 3]).ravel()
+                    for extreme in (np.minimum, np.maximum):
+                        found.append((long, extreme.reduceat(fours, spans)[::2], 0 * words))
+                cuts = [begin + words * i // 3 for i in range(4)]
+                thirds = [hash_runs(hashes, a, b) for a, b in zip(cuts, cuts[1:])]
+                needed = np.where(words >= least_words, least_documents, 0)
+                for open_ in range(3):
+                    key = words.astype(np.uint64) + np.uint64(open_ << 32)
+                    for i, third in enumerate(thirds):
                         if i != open_:
-                            key = mixed(key * np.uint64(5) + stretch)
-                    rows.append(chosen)
-                    templates.append(key[chosen])
-                rows, templates = np.concatenate(rows), np.concatenate(templates)
+                            key = mixed(key * np.uint64(5) + third)
+                    found.append((long, key, needed))
+
+                rows, templates, needed = (np.concatenate(column) for column in zip(*found))
                 own = mixed(templates + mixed(document[rows].astype(np.uint64)))
                 earliest = np.zeros(len(rows), bool)
                 earliest[np.unique(own, return_index=True)[1]] = True
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[part.first + document[rows]]), pa.array(number[rows].astype(np.int32)),
-                     pa.array(templates.view(np.int64)), pa.array(around[rows].view(np.int64)), pa.array(earliest)],
-                    ["text_id", "line", "template", "around", "first"])
+                columns = [ids[part.first + document[rows]], *(x[rows].astype(np.int32) for x in (number, place, size)),
+                           templates.view(np.int64), needed.astype(np.int32), earliest]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names)
+
+    names = ["text_id", "line", "place", "lines", "template", "needed", "first"]
+    return documents.mapInArrow(
+        describe, "text_id long, line int, place int, lines int, template long, needed int, first boolean")
+
+
+def find_places(frequent: DataFrame) -> DataFrame:
+    """(template, around, needed) for every frequent template of a text, from one row per text.
+
+    Takes ``text_id``, ``lines`` (their number) and ``found``: the place, template, needed places and number of
+    documents of each frequent template. ``around`` is the same for copies of a document.
+    """
+
+    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("lines").to_numpy().astype(np.int64)
+            group = np.cumsum(sizes) // LINES_AT_ONCE
+            for at in np.unique(group):
+                chosen = np.flatnonzero(group == at)
+                part = batch.slice(chosen[0], len(chosen))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in places_of(part, sizes[chosen])], ["template", "around", "needed"])
+
+    return frequent.mapInArrow(look_around, "template long, around long, needed int")
+
+
+def places_of(texts: pa.RecordBatch, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    found = texts.column("found")
+    text = np.repeat(np.arange(len(sizes)), found.value_lengths().to_numpy())
+    place, template, needed, documents = (x.to_numpy() for x in found.flatten().flatten())
+    # all lines in a row, with an edge of frequency 0 before and after each text
+    edges = np.append(0, np.cumsum(sizes + 1))
+    often = np.ones(edges[-1] + 1, np.int64)
+    often[edges] = 0
+    at = edges[text] + 1 + place
+    name = mixed(np.arange(len(often)).astype(np.uint64) + mixed(np.repeat(
+        texts.column("text_id").to_numpy().view(np.uint64), sizes + 1)[np.minimum(np.arange(len(often)), edges[-1] - 1)]))
+    name[edges] = 0
+    order = np.lexsort((template, documents))  # the most frequent template of a line comes last and names it
+    often[at[order]], name[at[order]] = documents[order], template[order].view(np.uint64)
+
+    half = documents // 2
+    lowest = [often]  # of 1, 2, 4, ... lines from each one on
+    while 1 << len(lowest) <= sizes.max():
+        step = 1 << len(lowest) - 1
+        lowest.append(np.minimum(lowest[-1], np.append(lowest[-1][step:], np.zeros(step, np.int64))))
+    before, after = at - 1, at + 1
+    for level in reversed(range(len(lowest))):
+        step = 1 << level
+        begin = before - step + 1
+        before = np.where((begin >= 0) & (lowest[level][np.maximum(begin, 0)] > half), before - step, before)
+        after = np.where(lowest[level][np.minimum(after, len(often) - 1)] > half, after + step, after)
+    around = mixed(name[before] * np.uint64(3) + mixed(name[after]))
 
-    return lines.mapInArrow(describe, "text_id long, line int, template long, around long, first boolean")
+    line_text = np.repeat(np.arange(len(sizes)), sizes)
+    inside = np.ones(len(often), bool)
+    inside[edges] = False
+    ranked = np.sort((line_text << 40) + often[inside])
+    own = np.searchsorted(ranked, (text << 40) + half, "right") - (edges[text] - text)
+    around[own * OWN_LINES < sizes[text]] = 0
+    return template, around.view(np.int64), needed
 
 
 def drop_recurring_lines(documents: DataFrame, least_documents: int = 3, least_words: int = 5) -> DataFrame:
     """The documents without lines whose template recurs, with ``lines_dropped`` as one more column.
 
     Takes ``doc_id`` and ``text``, and returns every row and column; an input column ``lines_dropped`` is
-    replaced. A template recurs if it is in ``least_documents`` documents or more and has different lines
-    around it in at least half of them. Lines with fewer than ``least_words`` words stay. A null text
-    stays null; a text may become empty. Repeated rows each count as a document.
+    replaced. A template recurs if it has different lines around it in at least ``least_documents`` documents and
+    in half of all that it is in. Lines with fewer than ``least_words`` words stay. A null text stays null; a text
+    may become empty.
     """
     text_id = F.xxhash64("doc_id", "text")
-    lines = checkpointed(line_templates(documents.select(text_id.alias("text_id"), "text"), least_words))
-    recurring = (lines.filter("first").groupBy("template", "around").count()
-                 .groupBy("template").agg(F.sum("count").alias("documents"), F.count("*").alias("places"))
-                 .filter((F.col("documents") >= least_documents) & (F.col("places") >= least_documents)
-                         & (2 * F.col("places") >= F.col("documents"))).select("template"))
-    dropped = (lines.select("text_id", "line", "template").join(recurring, "template").select("text_id", "line").distinct()
+    lines = checkpointed(line_templates(documents.select(text_id.alias("text_id"), "text"), least_documents, least_words))
+    frequent = lines.filter("first").groupBy("template").agg(F.count("*").alias("documents")).filter("documents > 1")
+    found = checkpointed(lines.drop("first").join(frequent, "template"))
+    texts = found.groupBy("text_id").agg(F.first("lines").alias("lines"), F.collect_set(
+        F.struct("place", "template", "needed", "documents")).alias("found"))
+    recurring = (find_places(texts).filter("needed > 0").groupBy("template", "around").agg(F.first("needed").alias("needed"), F.count("*").alias("count"))
+                 .groupBy("template").agg(F.first("needed").alias("needed"), F.count("*").alias("places"), F.sum("count").alias("documents"))
+                 .filter("places >= needed AND 2 * places >= documents").select("template"))
+    dropped = (found.select("text_id", "line", "template").join(recurring, "template").select("text_id", "line").distinct()
                .groupBy("text_id").agg(F.collect_list("line").alias("lines")))
     rows = documents.select(F.struct(*documents.columns).alias("document"), text_id.alias("text_id")).join(dropped, "text_id", "left")
     kept = F.array_join(F.filter(F.split("document.text", "\n", -1), lambda line, i: ~F.array_contains("lines", i)), "\n")

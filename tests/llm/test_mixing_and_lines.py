@@ -58,6 +58,24 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert drop_recurring_lines(documents.limit(0)).count() == 0
 
 
+def own_line(i):
+    """A line that shares no words with those of other numbers; made up for the tests."""
+    return " ".join(f"{chr(97 + i // 26)}{chr(97 + i % 26)}{chr(97 + k)}word" for k in range(4 + i % 9))
+
+
+def texts_left(spark, texts):
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [row.text for row in sorted(drop_recurring_lines(documents).collect(), key=lambda row: row.doc_id)]
+
+
+def test_repeated_passages_go_as_a_whole(spark):
+    passage = "\n".join(f"{word} part of a notice that many sites show" for word in ("One", "Second another", "The third and last"))
+    parts = [(own_line(2 * i), own_line(2 * i + 1)) for i in range(8)]
+    assert texts_left(spark, [f"{a}\n{passage}\n{b}" for a, b in parts]) == [f"{a}\n{b}" for a, b in parts]
+    assert texts_left(spark, [f"{passage}\n\n{a}" for a, _ in parts]) == [f"\n{a}" for a, _ in parts]
+    assert texts_left(spark, [f"{a}\n{passage}" for a, _ in parts]) == [a for a, _ in parts]
+
+
 def test_few_documents_lose_lines(spark, sf001):
     documents = read_table(spark, sf001, "documents")
     found = drop_recurring_lines(documents)
