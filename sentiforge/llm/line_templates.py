@@ -23,8 +23,9 @@ from sentiforge.sources.outputs import checkpointed
 
 #: Words from which a line has open thirds.
 OPEN_FROM = 12
-#: A document with fewer than one in so many lines of its own is a copy with a few lines changed.
-OWN_LINES = 10
+#: A document is a copy with some lines changed if, beyond its first ``FEW_LINES``, fewer than one in ``OWN_LINES``
+#: is its own.
+FEW_LINES, OWN_LINES = 8, 4
 #: Lines whose places are looked up together.
 LINES_AT_ONCE = 1 << 18
 _FIELD, _STEP = np.uint64(0x51ED270B), np.uint64(0x9E3779B97F4A7C15)
@@ -153,7 +154,7 @@ def places_of(texts: pa.RecordBatch, sizes: np.ndarray) -> tuple[np.ndarray, np.
     inside[edges] = False
     ranked = np.sort((line_text << 40) + often[inside])
     own = np.searchsorted(ranked, (text << 40) + half, "right") - (edges[text] - text)
-    around[own * OWN_LINES < sizes[text]] = 0
+    around[own * OWN_LINES < sizes[text] - FEW_LINES] = 0
     return template, around.view(np.int64), needed
 
 
@@ -161,8 +162,8 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 3, least_w
     """The documents without lines whose template recurs, with ``lines_dropped`` as one more column.
 
     Takes ``doc_id`` and ``text``, and returns every row and column; an input column ``lines_dropped`` is
-    replaced. A template recurs if it has different lines around it in at least ``least_documents`` documents and
-    in half of all that it is in. Lines with fewer than ``least_words`` words stay. A null text stays null; a text
+    replaced. A template recurs if it has at least ``least_documents`` different places, however many copies
+    of documents it is in. Lines with fewer than ``least_words`` words stay. A null text stays null; a text
     may become empty.
     """
     text_id = F.xxhash64("doc_id", "text")
@@ -171,9 +172,9 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 3, least_w
     found = checkpointed(lines.drop("first").join(frequent, "template"))
     texts = found.groupBy("text_id").agg(F.first("lines").alias("lines"), F.collect_set(
         F.struct("place", "template", "needed", "documents")).alias("found"))
-    recurring = (find_places(texts).filter("needed > 0").groupBy("template", "around").agg(F.first("needed").alias("needed"), F.count("*").alias("count"))
-                 .groupBy("template").agg(F.first("needed").alias("needed"), F.count("*").alias("places"), F.sum("count").alias("documents"))
-                 .filter("places >= needed AND 2 * places >= documents").select("template"))
+    recurring = (find_places(texts).filter("needed > 0").groupBy("template", "around").agg(F.first("needed").alias("needed"))
+                 .groupBy("template").agg(F.first("needed").alias("needed"), F.count("*").alias("places"))
+                 .filter("places >= needed").select("template"))
     dropped = (found.select("text_id", "line", "template").join(recurring, "template").select("text_id", "line").distinct()
                .groupBy("text_id").agg(F.collect_list("line").alias("lines")))
     rows = documents.select(F.struct(*documents.columns).alias("document"), text_id.alias("text_id")).join(dropped, "text_id", "left")

@@ -76,6 +76,14 @@ def test_repeated_passages_go_as_a_whole(spark):
     assert texts_left(spark, [f"{a}\n{passage}" for a, _ in parts]) == [a for a, _ in parts]
 
 
+def test_copies_do_not_hide_a_notice(spark):
+    notice = "This notice stands on many pages of the site"
+    parts = [(own_line(2 * i), own_line(2 * i + 1)) for i in range(9)]
+    texts = [f"{a}\n{notice}\n{b}" for a, b in parts[:8]] + ["\n".join([parts[8][0], notice, parts[8][1]])] * 60
+    assert texts_left(spark, texts) == [f"{a}\n{b}" for a, b in parts[:8] + parts[8:] * 60]
+    assert texts_left(spark, texts[8:]) == texts[8:]
+
+
 def test_few_documents_lose_lines(spark, sf001):
     documents = read_table(spark, sf001, "documents")
     found = drop_recurring_lines(documents)
