@@ -26,6 +26,8 @@ OPEN_FROM = 12
 #: A document is a copy with some lines changed if, beyond its first ``FEW_LINES``, fewer than one in ``OWN_LINES``
 #: is its own.
 FEW_LINES, OWN_LINES = 8, 4
+#: A line of a single word needs so many times the places of others, as it's more likely to recur by chance.
+SINGLE_WORD = 10
 #: Lines whose places are looked up together.
 LINES_AT_ONCE = 1 << 18
 _FIELD, _STEP = np.uint64(0x51ED270B), np.uint64(0x9E3779B97F4A7C15)
@@ -67,7 +69,7 @@ def line_templates(documents: DataFrame, least_documents: int, least_words: int)
 
                 found = []
                 short = np.flatnonzero(count < OPEN_FROM)
-                needed = np.where(count[short] >= least_words, least_documents, 0)
+                needed = np.where(count[short] >= least_words, np.where(count[short] > 1, 1, SINGLE_WORD) * least_documents, 0)
                 found.append((short, mixed(hash_runs(hashes, first[short], first[short] + count[short])), needed))
                 long = np.flatnonzero(count >= OPEN_FROM)
                 begin, words = first[long], count[long]
@@ -158,12 +160,12 @@ def places_of(texts: pa.RecordBatch, sizes: np.ndarray) -> tuple[np.ndarray, np.
     return template, around.view(np.int64), needed
 
 
-def drop_recurring_lines(documents: DataFrame, least_documents: int = 3, least_words: int = 5) -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, least_documents: int = 3, least_words: int = 1) -> DataFrame:
     """The documents without lines whose template recurs, with ``lines_dropped`` as one more column.
 
     Takes ``doc_id`` and ``text``, and returns every row and column; an input column ``lines_dropped`` is
     replaced. A template recurs if it has at least ``least_documents`` different places, however many copies
-    of documents it is in. Lines with fewer than ``least_words`` words stay. A null text stays null; a text
+    of documents it is in; a single word needs ``SINGLE_WORD`` times as many. Lines with fewer than ``least_words`` words stay. A null text stays null; a text
     may become empty.
     """
     text_id = F.xxhash64("doc_id", "text")

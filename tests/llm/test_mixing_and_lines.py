@@ -84,6 +84,13 @@ def test_copies_do_not_hide_a_notice(spark):
     assert texts_left(spark, texts[8:]) == texts[8:]
 
 
+def test_short_lines_take_part(spark):
+    parts = [(own_line(2 * i), own_line(2 * i + 1)) for i in range(40)]
+    texts = [f"{a}\nRead more\nShare\n{b}" for a, b in parts]
+    assert texts_left(spark, texts) == [f"{a}\n{b}" for a, b in parts]
+    assert texts_left(spark, texts[:8]) == [f"{a}\nShare\n{b}" for a, b in parts[:8]]
+
+
 def test_few_documents_lose_lines(spark, sf001):
     documents = read_table(spark, sf001, "documents")
     found = drop_recurring_lines(documents)
