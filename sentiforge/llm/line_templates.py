@@ -1,7 +1,9 @@
 """Drop lines whose template recurs across documents.
 
 Words with digits are variable fields. A long line belongs to three templates, each with another third of its
-words left open, so a line with one variable stretch still shares a template. A shorter line has one template.
+words left open, so a line with one variable stretch still shares a template. A line of 5 to 11 words has one for
+the whole line, and one for each way to leave two of five groups of words open, wherever they stand. The more lines
+would share such a template by chance, given how frequent its fixed words are, the more places it needs.
 
 A template that recurs is boilerplate if it stands in different places. Its place in a document is given by the
 nearest lines on both sides that are at most half as frequent as itself; so the lines of a repeated passage are
@@ -12,17 +14,24 @@ itself, so all of them are one place, and their lines stay unless they recur els
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentiforge.llm.text_arrays import LOWER_CODES, Slice, find_words, hash_runs, mixed, slices
+from sentiforge.llm.text_arrays import LOWER_CODES, Slice, find_words, hash_runs, mixed, ranges, slices
 from sentiforge.sources.outputs import checkpointed
 
-#: Words from which a line has open thirds.
-OPEN_FROM = 12
+#: Words from which a line has open groups of words, and from which it has open thirds instead.
+GROUPS_FROM, OPEN_FROM = 5, 12
+#: Groups that the words of a shorter line are dealt to.
+GROUPS = 5
+#: A template with open groups needs so many times the places of others, and so many times those expected by chance.
+OPEN_GROUPS, BEYOND_CHANCE = 4, 100
+#: Word frequencies are counted for so many groups of words by hash.
+FREQUENCIES = 1 << 16
 #: A document is a copy with some lines changed if, beyond its first ``FEW_LINES``, fewer than one in ``OWN_LINES``
 #: is its own.
 FEW_LINES, OWN_LINES = 8, 4
@@ -42,6 +51,36 @@ def hash_line_words(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return words.starts, hashes
 
 
+def word_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
+    """The log of the share of tokens in each of ``FREQUENCIES`` groups of words, and the number of lines."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(FREQUENCIES + 1, np.int64)
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                total[:-1] += np.bincount((hash_line_words(part)[1] % np.uint64(FREQUENCIES)).astype(np.int64), minlength=FREQUENCIES)
+                total[-1] += np.count_nonzero(part.data == 10) + len(part.offsets) - 1
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["words", "n"])
+
+    found = documents.select("text").mapInArrow(count, "words long, n long").groupBy("words").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(FREQUENCIES + 1)
+    total[found["words"].to_numpy()] = found["n"].to_numpy()
+    return np.log(np.maximum(total[:-1], 1) / max(total[:-1].sum(), 1)), int(total[-1])
+
+
+def open_groups(hashes: np.ndarray, shares: np.ndarray, first: np.ndarray, count: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Templates of lines with two groups of words open, and the log of the chance that a line fits each."""
+    at, starts = ranges(first, count), np.cumsum(count) - count
+    place = at - np.repeat(first, count)
+    words, chances = mixed(hashes[at] + place.astype(np.uint64) * _STEP), shares[at]
+    kept = [(np.add.reduceat(np.where(place % GROUPS == i, words, np.uint64(0)), starts),
+             np.add.reduceat(np.where(place % GROUPS == i, chances, 0), starts)) for i in range(GROUPS)]
+    for chosen in combinations(range(GROUPS), GROUPS - 2):
+        key = count.astype(np.uint64) + np.uint64(sum(1 << 8 + i for i in chosen))
+        yield mixed(mixed(key) + sum(kept[i][0] for i in chosen)), sum(kept[i][1] for i in chosen)
+
+
 def line_templates(documents: DataFrame, least_documents: int, least_words: int) -> DataFrame:
     """(text_id, line, place, lines, template, needed, first) for the templates of every line with words.
 
@@ -50,7 +89,10 @@ def line_templates(documents: DataFrame, least_documents: int, least_words: int)
     first line in its text.
     """
 
+    frequencies = documents.sparkSession.sparkContext.broadcast(word_frequencies(documents))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares, all_lines = frequencies.value
         for batch in batches:
             ids = batch.column("text_id").to_numpy()
             for part in slices(batch.column("text")):
@@ -71,6 +113,12 @@ def line_templates(documents: DataFrame, least_documents: int, least_words: int)
                 short = np.flatnonzero(count < OPEN_FROM)
                 needed = np.where(count[short] >= least_words, np.where(count[short] > 1, 1, SINGLE_WORD) * least_documents, 0)
                 found.append((short, mixed(hash_runs(hashes, first[short], first[short] + count[short])), needed))
+                middle = np.flatnonzero((count >= max(GROUPS_FROM, least_words)) & (count < OPEN_FROM))
+                if len(middle):
+                    word_shares = shares[(hashes % np.uint64(FREQUENCIES)).astype(np.int64)]
+                    for key, chance in open_groups(hashes, word_shares, first[middle], count[middle]):
+                        by_chance = np.minimum(BEYOND_CHANCE * all_lines * np.exp(chance), 1 << 30)
+                        found.append((middle, key, np.maximum(by_chance, OPEN_GROUPS * least_documents).astype(np.int64)))
                 long = np.flatnonzero(count >= OPEN_FROM)
                 begin, words = first[long], count[long]
                 # changed copies of a line mostly agree in the smallest or largest hash of four words in a row
@@ -165,12 +213,15 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 3, least_w
 
     Takes ``doc_id`` and ``text``, and returns every row and column; an input column ``lines_dropped`` is
     replaced. A template recurs if it has at least ``least_documents`` different places, however many copies
-    of documents it is in; a single word needs ``SINGLE_WORD`` times as many. Lines with fewer than ``least_words`` words stay. A null text stays null; a text
+    of documents it is in; single words and templates with open groups of words need more. Lines with fewer than ``least_words`` words stay. A null text stays null; a text
     may become empty.
     """
     text_id = F.xxhash64("doc_id", "text")
     lines = checkpointed(line_templates(documents.select(text_id.alias("text_id"), "text"), least_documents, least_words))
-    frequent = lines.filter("first").groupBy("template").agg(F.count("*").alias("documents")).filter("documents > 1")
+    # a template that many lines share by chance doesn't tell which lines are alike
+    frequent = (lines.filter("first").groupBy("template").agg(F.count("*").alias("documents"), F.max("needed").alias("most"))
+                .filter((F.col("documents") > 1) & ((F.col("most") <= SINGLE_WORD * least_documents) | (F.col("documents") >= F.col("most"))))
+                .drop("most"))
     found = checkpointed(lines.drop("first").join(frequent, "template"))
     texts = found.groupBy("text_id").agg(F.first("lines").alias("lines"), F.collect_set(
         F.struct("place", "template", "needed", "documents")).alias("found"))

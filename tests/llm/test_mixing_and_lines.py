@@ -91,6 +91,13 @@ def test_short_lines_take_part(spark):
     assert texts_left(spark, texts[:8]) == [f"{a}\nShare\n{b}" for a, b in parts[:8]]
 
 
+def test_short_lines_with_variable_words_go(spark):
+    names, parts = "Anna Ben Carla Dan Eva Finn Gina Hugo Ida Jan Kim Lea Max Nina Otto".split(), ["Sports", "Science", "Travel", "Food"]  # made up
+    own = [(own_line(2 * i), own_line(2 * i + 1)) for i in range(15)]
+    texts = [f"{a}\nPosted by {names[i]} in {parts[i % 4]} today\n{b}" for i, (a, b) in enumerate(own)]
+    assert texts_left(spark, texts) == [f"{a}\n{b}" for a, b in own]
+
+
 def test_few_documents_lose_lines(spark, sf001):
     documents = read_table(spark, sf001, "documents")
     found = drop_recurring_lines(documents)
