@@ -76,9 +76,12 @@ class NoticeFinder:
         found = set()
         for number, spans in windows.items():
             pattern, label, size, _ = self.patterns[number]
-            for start, stop in spans:
-                for match in pattern.finditer(text, start, min(stop, len(text))):
+            while spans:
+                start, stop = spans.pop()
+                match = pattern.search(text, start, min(stop, len(text)))
+                if match:  # the best one; others can stand on both sides of it
                     found.add((match.start(), match.end(), label, sum(match.fuzzy_counts), size))
+                    spans += [[start, match.start()], [match.end(), stop]]
         return sorted(found)
 
 

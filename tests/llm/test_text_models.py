@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from sentiforge.llm import jobs
 from sentiforge.llm.encoding import encode_texts
 from sentiforge.llm.language import predict_language
-from sentiforge.llm.licenses import find_licenses
+from sentiforge.llm.licenses import NoticeFinder, find_licenses
 from sentiforge.llm.quality import score_quality
 from sentiforge.llm.sampling import held_out
 from sentiforge.sources.tables import read_table
@@ -106,6 +106,12 @@ def test_licence_notices_with_wrong_letters(spark):
     assert row.base_labels == "" and row.labels == "mit" and 0.9 < row.score < 1
 
 
+def test_adjacent_licence_notices_are_all_found():
+    text = " all rights reserbed all rights reserved all rights resarved "  # wrong letters made up for the test
+    found = NoticeFinder({"all rights reserved": "all-rights-reserved"}).find(text)
+    assert [(start, end, errors) for start, end, _, errors, _ in found] == [(1, 20, 1), (21, 40, 0), (41, 60, 1)]
+
+
 def test_hold_out_follows_the_key(spark):
     import zlib
     rows = spark.range(200).select("id", held_out("id", 5, 0).alias("out")).collect()
