@@ -54,13 +54,14 @@ def top_keywords(weights: DataFrame, class_names: dict[float, str], k: int = 10)
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Add a 1-based position of every row in a total order, without a single-task window.
 
     The rows are range-partitioned on the full sort key (so one hot leading
     value is still split by the tie-breakers), numbered inside each range,
     and shifted by the row counts of all earlier ranges. Only the per-range
-    counts (one row per partition) pass through an unpartitioned window.
+    counts (one row per partition) pass through an unpartitioned window. Tables
+    of more than two billion rows need the ``kind`` long.
     """
     n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     ensure_checkpoint_dir(df.sparkSession)
@@ -70,5 +71,5 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
     return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast(kind))
             .drop("_part", "_local", "_offset"))
