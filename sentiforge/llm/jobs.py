@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiforge.llm import (encoding, exact_search, language, language_model, licenses, line_templates, mixing, near_duplicates,
-                            near_search, quality)
+from sentiforge.llm import (encoding, exact_search, fill_in_middle, importance, language, language_model, licenses,
+                            line_templates, mixing, near_duplicates, near_search, quality)
 from sentiforge.sources.tables import read_table
 
 
@@ -67,3 +67,13 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the twenty nearest neighbours of every twentieth embedding."""
     return near_search.near_neighbours(read_table(spark, data_dir, "embeddings"))
+
+
+def rearrange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of its output and of its restored text."""
+    return fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"), with_text=False)
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance weight of every document against the benchmark texts, and the rank of the 5% drawn."""
+    return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
