@@ -19,6 +19,8 @@ from sentiforge.sources.outputs import checkpointed
 
 #: Stretches into which each pass is cut, to add up its tokens without sorting a whole source in one task.
 STRETCHES = 1024
+#: Up to so many stretches of all sources, their sums are sent to every task, so that no row has to be shuffled.
+SENT_STRETCHES = 1 << 18
 
 
 def count_words(text: str) -> Column:
@@ -92,6 +94,8 @@ def mix_sources(rows: DataFrame, evenness: float = 0.95, most_repeats: float = 4
     sums = checkpointed(read.groupBy(*stretch).agg(F.sum("tokens").alias("_tokens"))
                         .withColumn("_before", F.coalesce(F.sum("_tokens").over(before), F.lit(0))))
     sums = sums.withColumnsRenamed({name: f"{name}_" for name in stretch})
+    if sums.count() <= SENT_STRETCHES:
+        sums = F.broadcast(sums)
     placed = read.join(sums, F.col("_source").eqNullSafe(F.col("_source_")) & (F.col("pass") == F.col("pass_"))
                        & (F.col("_stretch") == F.col("_stretch_")))
     # tokens of the source read before this row: of earlier passes, earlier stretches, and this stretch in proportion
