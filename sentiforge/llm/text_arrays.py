@@ -8,6 +8,7 @@ it stands: prefix sums of byte codes times powers of an odd base give every word
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+#: Runs of more codes than this are hashed one by one.
+LONG_RUN = 128
 _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -91,10 +94,16 @@ def find_words(part: Slice, word_bytes: np.ndarray = SPACED_WORD) -> Words:
 
 
 def hash_runs(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each run ``codes[start:end]``, the same wherever the run stands."""
+    """64-bit hash of each run ``codes[start:end]``, the same wherever the run stands.
+
+    Long texts with equal polynomials modulo a power of two can be constructed, so long runs get a cryptographic hash.
+    """
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * powers(_BASE, len(codes)), out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(codes) + 1)[starts])
+    hashes = mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(codes) + 1)[starts])
+    for i in np.flatnonzero(ends - starts > LONG_RUN):
+        hashes[i] = int.from_bytes(blake2b(codes[starts[i]:ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return hashes
 
 
 def hash_words(part: Slice, words: Words) -> np.ndarray:
