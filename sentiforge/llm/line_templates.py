@@ -1,14 +1,16 @@
 """Drop lines whose template recurs across documents.
 
-Words with digits are variable fields. A long line belongs to three templates, each with another third of its
-words left open, so a line with one variable stretch still shares a template. A line of 5 to 11 words has one for
-the whole line, and one for each way to leave two of five groups of words open, wherever they stand. The more lines
-would share such a template by chance, given how frequent its fixed words are, the more places it needs.
+Templates are the leaves of a tree of fixed depth. A line goes down by its number of words, then by its two leading
+words; words with digits are variable fields and count as equal. In its leaf, a longer line belongs to several
+templates, each with other words left open as variable fields: two of five groups of words in a line of up to 11 words,
+a third of the words in a longer one. A long line also takes the branch for any leading words. The more lines would
+share such a template by chance, given how frequent its fixed words are, the more places it needs.
 
 A template that recurs is boilerplate if it stands in different places. Its place in a document is given by the
 nearest lines on both sides that are at most half as frequent as itself; so the lines of a repeated passage are
 judged by what stands around the whole passage. In copies of a document everything is as frequent as the line
-itself, so all of them are one place, and their lines stay unless they recur elsewhere too.
+itself, so all of them are one place, and their lines stay unless they recur elsewhere too. Copies in which some words
+were changed are one place as well: their changed lines are still recognized, and few of their words are their own.
 """
 
 from __future__ import annotations
@@ -24,17 +26,20 @@ from pyspark.sql import functions as F
 from sentiforge.llm.text_arrays import LOWER_CODES, Slice, find_words, hash_runs, mixed, ranges, slices
 from sentiforge.sources.outputs import checkpointed
 
+#: Leading words that choose a branch of the tree.
+LEADING = 2
 #: Words from which a line has open groups of words, and from which it has open thirds instead.
 GROUPS_FROM, OPEN_FROM = 5, 12
+#: Longer lines are recognized by each stretch of about so many words.
+STRETCH_WORDS = 12
 #: Groups that the words of a shorter line are dealt to.
 GROUPS = 5
 #: A template with open groups needs so many times the places of others, and so many times those expected by chance.
 OPEN_GROUPS, BEYOND_CHANCE = 4, 100
 #: Word frequencies are counted for so many groups of words by hash.
 FREQUENCIES = 1 << 16
-#: A document is a copy with some lines changed if, beyond its first ``FEW_LINES``, fewer than one in ``OWN_LINES``
-#: is its own.
-FEW_LINES, OWN_LINES = 8, 4
+#: A document is a changed copy if fewer than one in so many of its words stand in lines of its own.
+OWN_WORDS = 20
 #: A line of a single word needs so many times the places of others, as it's more likely to recur by chance.
 SINGLE_WORD = 10
 #: Lines whose places are looked up together.
@@ -69,24 +74,36 @@ def word_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
     return np.log(np.maximum(total[:-1], 1) / max(total[:-1].sum(), 1)), int(total[-1])
 
 
-def open_groups(hashes: np.ndarray, shares: np.ndarray, first: np.ndarray, count: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def find_leaves(hashes: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The leaf that each line reaches by its number of words and its leading words."""
+    leaves = mixed(count.astype(np.uint64))
+    for depth in range(LEADING):
+        word = hashes[np.minimum(first + depth, len(hashes) - 1)]
+        leaves = np.where(count > depth, mixed(leaves * np.uint64(5) + word), leaves)
+    return leaves
+
+
+def open_groups(leaves: np.ndarray, hashes: np.ndarray, shares: np.ndarray, first: np.ndarray,
+                count: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Templates of lines with two groups of words open, and the log of the chance that a line fits each."""
+    leading = sum(shares[first + depth] for depth in range(LEADING))
+    first, count = first + LEADING, count - LEADING
     at, starts = ranges(first, count), np.cumsum(count) - count
     place = at - np.repeat(first, count)
     words, chances = mixed(hashes[at] + place.astype(np.uint64) * _STEP), shares[at]
     kept = [(np.add.reduceat(np.where(place % GROUPS == i, words, np.uint64(0)), starts),
              np.add.reduceat(np.where(place % GROUPS == i, chances, 0), starts)) for i in range(GROUPS)]
     for chosen in combinations(range(GROUPS), GROUPS - 2):
-        key = count.astype(np.uint64) + np.uint64(sum(1 << 8 + i for i in chosen))
-        yield mixed(mixed(key) + sum(kept[i][0] for i in chosen)), sum(kept[i][1] for i in chosen)
+        key = leaves + np.uint64(sum(1 << i for i in chosen))
+        yield mixed(mixed(key) + sum(kept[i][0] for i in chosen)), leading + sum(kept[i][1] for i in chosen)
 
 
 def line_templates(documents: DataFrame, least_documents: int, least_words: int) -> DataFrame:
-    """(text_id, line, place, lines, template, needed, first) for the templates of every line with words.
+    """(text_id, line, place, lines, words, all_words, template, needed, first) for the templates of every line with words.
 
-    ``line`` counts all lines of the text; ``place`` and ``lines`` count those with words. A template recurs from
-    ``needed`` different places on; 0 marks one that only tells which lines are alike. ``first`` marks a template's
-    first line in its text.
+    ``line`` counts all lines of the text; ``place`` and ``lines`` count those with words; ``words`` are those of the
+    line, ``all_words`` those of the text. A template recurs from ``needed`` different places on; 0 marks one that only
+    tells which lines are alike. ``first`` marks a template's first line in its text.
     """
 
     frequencies = documents.sparkSession.sparkContext.broadcast(word_frequencies(documents))
@@ -108,32 +125,38 @@ def line_templates(documents: DataFrame, least_documents: int, least_words: int)
                 number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, part.offsets[document])
                 edges = np.searchsorted(document, np.arange(len(part.offsets)))
                 place, size = np.arange(len(document)) - edges[document], np.diff(edges)[document]
+                in_text = np.bincount(document, count, len(part.offsets) - 1)[document]
 
-                found = []
+                found, leaves = [], find_leaves(hashes, first, count)
                 short = np.flatnonzero(count < OPEN_FROM)
                 needed = np.where(count[short] >= least_words, np.where(count[short] > 1, 1, SINGLE_WORD) * least_documents, 0)
-                found.append((short, mixed(hash_runs(hashes, first[short], first[short] + count[short])), needed))
+                found.append((short, mixed(leaves[short] + hash_runs(hashes, first[short], first[short] + count[short])), needed))
                 middle = np.flatnonzero((count >= max(GROUPS_FROM, least_words)) & (count < OPEN_FROM))
                 if len(middle):
                     word_shares = shares[(hashes % np.uint64(FREQUENCIES)).astype(np.int64)]
-                    for key, chance in open_groups(hashes, word_shares, first[middle], count[middle]):
+                    for key, chance in open_groups(leaves[middle], hashes, word_shares, first[middle], count[middle]):
                         by_chance = np.minimum(BEYOND_CHANCE * all_lines * np.exp(chance), 1 << 30)
                         found.append((middle, key, np.maximum(by_chance, OPEN_GROUPS * least_documents).astype(np.int64)))
                 long = np.flatnonzero(count >= OPEN_FROM)
                 begin, words = first[long], count[long]
-                # changed copies of a line mostly agree in the smallest or largest hash of four words in a row
+                # a changed copy of a line still has the smallest hash of four words in a row in some of its stretches
                 if len(long):
                     fours = hashes.copy()
                     for i in (1, 2, 3):
                         fours[:-i] = fours[:-i] * _STEP + hashes[i:]
                     fours, spans = mixed(fours), np.column_stack([begin, begin + words - 3]).ravel()
-                    for extreme in (np.minimum, np.maximum):
-                        found.append((long, extreme.reduceat(fours, spans)[::2], 0 * words))
+                    found.append((long, np.maximum.reduceat(fours, spans)[::2], 0 * words))
+                    count_in = words // STRETCH_WORDS
+                    line = np.repeat(np.arange(len(long)), count_in)
+                    stretch = ranges(0 * count_in, count_in)
+                    cut = [begin[line] + (words[line] - 3) * (stretch + i) // count_in[line] for i in (0, 1)]
+                    found.append((long[line], np.minimum.reduceat(fours, np.column_stack(cut).ravel())[::2], 0 * line))
                 cuts = [begin + words * i // 3 for i in range(4)]
                 thirds = [hash_runs(hashes, a, b) for a, b in zip(cuts, cuts[1:])]
                 needed = np.where(words >= least_words, least_documents, 0)
                 for open_ in range(3):
-                    key = words.astype(np.uint64) + np.uint64(open_ << 32)
+                    # the first third can only be open in the branch for any leading words
+                    key = mixed((leaves[long] if open_ else words.astype(np.uint64)) + np.uint64(open_ << 32))
                     for i, third in enumerate(thirds):
                         if i != open_:
                             key = mixed(key * np.uint64(5) + third)
@@ -143,20 +166,20 @@ def line_templates(documents: DataFrame, least_documents: int, least_words: int)
                 own = mixed(templates + mixed(document[rows].astype(np.uint64)))
                 earliest = np.zeros(len(rows), bool)
                 earliest[np.unique(own, return_index=True)[1]] = True
-                columns = [ids[part.first + document[rows]], *(x[rows].astype(np.int32) for x in (number, place, size)),
+                columns = [ids[part.first + document[rows]], *(x[rows].astype(np.int32) for x in (number, place, size, count, in_text)),
                            templates.view(np.int64), needed.astype(np.int32), earliest]
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names)
 
-    names = ["text_id", "line", "place", "lines", "template", "needed", "first"]
-    return documents.mapInArrow(
-        describe, "text_id long, line int, place int, lines int, template long, needed int, first boolean")
+    names = ["text_id", "line", "place", "lines", "words", "all_words", "template", "needed", "first"]
+    return documents.mapInArrow(describe, "text_id long, line int, place int, lines int, words int, all_words int, "
+                                          "template long, needed int, first boolean")
 
 
 def find_places(frequent: DataFrame) -> DataFrame:
     """(template, around, needed) for every frequent template of a text, from one row per text.
 
-    Takes ``text_id``, ``lines`` (their number) and ``found``: the place, template, needed places and number of
-    documents of each frequent template. ``around`` is the same for copies of a document.
+    Takes ``text_id``, ``lines`` and ``all_words`` (their numbers) and ``found``: the place, words, template, needed
+    places and number of documents of each frequent template. ``around`` is the same for copies of a document.
     """
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +197,7 @@ def find_places(frequent: DataFrame) -> DataFrame:
 def places_of(texts: pa.RecordBatch, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     found = texts.column("found")
     text = np.repeat(np.arange(len(sizes)), found.value_lengths().to_numpy())
-    place, template, needed, documents = (x.to_numpy() for x in found.flatten().flatten())
+    place, words, template, needed, documents = (x.to_numpy() for x in found.flatten().flatten())
     # all lines in a row, with an edge of frequency 0 before and after each text
     edges = np.append(0, np.cumsum(sizes + 1))
     often = np.ones(edges[-1] + 1, np.int64)
@@ -199,12 +222,15 @@ def places_of(texts: pa.RecordBatch, sizes: np.ndarray) -> tuple[np.ndarray, np.
         after = np.where(lowest[level][np.minimum(after, len(often) - 1)] > half, after + step, after)
     around = mixed(name[before] * np.uint64(3) + mixed(name[after]))
 
-    line_text = np.repeat(np.arange(len(sizes)), sizes)
-    inside = np.ones(len(often), bool)
-    inside[edges] = False
-    ranked = np.sort((line_text << 40) + often[inside])
-    own = np.searchsorted(ranked, (text << 40) + half, "right") - (edges[text] - text)
-    around[own * OWN_LINES < sizes[text] - FEW_LINES] = 0
+    # words of each text in lines that are at most half as frequent
+    inside, line_words = np.ones(len(often), bool), np.zeros(len(often), np.int64)
+    inside[edges], line_words[at] = False, words
+    ranked = (np.repeat(np.arange(len(sizes)), sizes) << 40) + often[inside]
+    order = np.argsort(ranked)
+    before_it = np.append(0, np.cumsum(line_words[inside][order]))
+    often_used = before_it[edges[text + 1] - text - 1] - before_it[np.searchsorted(ranked[order], (text << 40) + half, "right")]
+    all_words = texts.column("all_words").to_numpy()[text]
+    around[(all_words - often_used) * OWN_WORDS < all_words] = 0
     return template, around.view(np.int64), needed
 
 
@@ -223,15 +249,20 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 3, least_w
                 .filter((F.col("documents") > 1) & ((F.col("most") <= SINGLE_WORD * least_documents) | (F.col("documents") >= F.col("most"))))
                 .drop("most"))
     found = checkpointed(lines.drop("first").join(frequent, "template"))
-    texts = found.groupBy("text_id").agg(F.first("lines").alias("lines"), F.collect_set(
-        F.struct("place", "template", "needed", "documents")).alias("found"))
+    texts = found.groupBy("text_id").agg(F.first("lines").alias("lines"), F.first("all_words").alias("all_words"), F.collect_set(
+        F.struct("place", "words", "template", "needed", "documents")).alias("found"))
     recurring = (find_places(texts).filter("needed > 0").groupBy("template", "around").agg(F.first("needed").alias("needed"))
                  .groupBy("template").agg(F.first("needed").alias("needed"), F.count("*").alias("places"))
                  .filter("places >= needed").select("template"))
     dropped = (found.select("text_id", "line", "template").join(recurring, "template").select("text_id", "line").distinct()
                .groupBy("text_id").agg(F.collect_list("line").alias("lines")))
     rows = documents.select(F.struct(*documents.columns).alias("document"), text_id.alias("text_id")).join(dropped, "text_id", "left")
-    kept = F.array_join(F.filter(F.split("document.text", "\n", -1), lambda line, i: ~F.array_contains("lines", i)), "\n")
+    # the stretches between dropped lines; as a lambda's variable, the text is split only once
+    split = F.split("document.text", "\n", -1)
+    edges = F.concat(F.array(F.lit(-1)), F.array_sort("lines"), F.array(F.size(split)))
+    kept = F.transform(F.array(F.struct(split.alias("all"), edges.alias("edges"))), lambda x: F.array_join(F.flatten(F.transform(
+        F.sequence(F.lit(1), F.size(x["edges"]) - 1), lambda i: F.slice(
+            x["all"], F.get(x["edges"], i - 1) + 2, F.get(x["edges"], i) - F.get(x["edges"], i - 1) - 1))), "\n"))[0]
     text = F.when(F.col("lines").isNull(), F.col("document.text")).otherwise(kept)
     columns = [text.alias("text") if name == "text" else F.col("document")[name].alias(name)
                for name in documents.columns if name != "lines_dropped"]

@@ -1,5 +1,6 @@
 """Source mixing and recurring lines on small invented rows and on the stored documents."""
 
+import random
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -98,6 +99,28 @@ def test_short_lines_with_variable_words_go(spark):
     assert texts_left(spark, texts) == [f"{a}\n{b}" for a, b in own]
 
 
+def test_menus_go_and_changed_copies_stay(spark):
+    for size in (12, 26, 40):
+        menu = [own_line(400 + i) for i in range(size)]
+        own = [[own_line(4 * i + j) for j in range(4)] for i in range(60)]
+        texts = ["\n".join(menu[:size // 2] + lines + menu[size // 2:]) for lines in own]
+        assert texts_left(spark, texts) == ["\n".join(lines) for lines in own], size
+    random.seed(3)
+    story = [[f"w{chr(97 + i)}{chr(97 + j // 26)}{chr(97 + j % 26)}" for j in range(random.choice([4, 9, 30, 80]))] for i in range(26)]
+    changed = ["\n".join(" ".join(f"x{chr(97 + n % 26)}{word}" if random.random() < 0.03 else word for word in line) for line in story)
+               for n in range(20)]
+    copies = ["\n".join(map(" ".join, story))] * 10 + changed
+    assert texts_left(spark, copies) == copies
+
+
+def test_very_long_text(spark):
+    notice = "This notice stands on many pages of the site"
+    long = "\n".join(f"{chr(97 + i % 26)}{'own' * (i % 7)} line {'abcdefghij'[i % 10]} {i}" for i in range(100_000))
+    texts = [f"{notice}\n{long}\n{notice}"] + [f"{own_line(i)}\n{notice}\n{own_line(i + 20)}" for i in range(9)]
+    left = texts_left(spark, texts)
+    assert left[1:] == [f"{own_line(i)}\n{own_line(i + 20)}" for i in range(9)] and notice not in left[0]
+
+
 def test_few_documents_lose_lines(spark, sf001):
     documents = read_table(spark, sf001, "documents")
     found = drop_recurring_lines(documents)
