@@ -60,9 +60,15 @@ def counted_files(listing: DataFrame, root: str) -> DataFrame:
                     decode_utf8(F.col("content")).alias("text")))
 
 
-def word_occurrences(files: DataFrame) -> DataFrame:
-    """(path, pos, term): every maximal run of ASCII letters with its 0-based position."""
-    return files.select("path", F.posexplode(extract_words(F.col("text"))).alias("pos", "term"))
+def word_positions(files: DataFrame) -> DataFrame:
+    """(file_no, term, positions): every distinct word of a file, case kept, with its 0-based positions.
+
+    The whole texts are dealt out by file number first, so that grouping the words of a file, and later putting them
+    together again, needs no further shuffle unless the stem table is too large to send to every task.
+    """
+    words = (files.select("file_no", "text").repartition("file_no")
+             .select("file_no", F.posexplode(extract_words(F.col("text"))).alias("pos", "term")))
+    return words.groupBy("file_no", "term").agg(F.collect_list("pos").alias("positions"))
 
 
 def word_table(files: DataFrame) -> DataFrame:
@@ -77,27 +83,23 @@ def stem_table(words: DataFrame) -> DataFrame:
     return stem_terms(words.select("term"), "term")
 
 
-def join_stems(occurrences: DataFrame, stems: DataFrame) -> DataFrame:
-    """(path, pos, term, stem): each occurrence with the stem of its lower-cased form.
+def stem_files(files: DataFrame, stems: DataFrame) -> DataFrame:
+    """(path, category, words) of every file; ``words`` holds pos, term and stem of each word in reading order.
 
-    Adaptive execution chooses the join by the measured size of the stem table and splits hot words.
+    A word's stem is that of its lower-cased form. ``words`` is NULL for a file without words.
     """
     side = stems.select(F.col("term").alias("_t"), "stem")
-    return (occurrences.join(side, F.lower(F.col("term")) == F.col("_t"), "inner")
-            .select("path", F.col("pos").cast("int"), "term", "stem"))
+    found = (word_positions(files).join(side, F.lower(F.col("term")) == F.col("_t"))
+             .groupBy("file_no").agg(F.collect_list(F.struct("term", "stem", "positions")).alias("_found")))
+    words = F.flatten(F.transform("_found", lambda w: F.transform(w["positions"], lambda pos: F.struct(
+        pos.alias("pos"), w["term"].alias("term"), w["stem"].alias("stem")))))
+    return (files.select("file_no", "path", "category")
+            .join(found.select("file_no", F.array_sort(words).alias("words")), "file_no", "left").drop("file_no"))
 
 
-def assemble_documents(files: DataFrame, stemmed: DataFrame) -> DataFrame:
-    """(path, text): each file's stems in reading order joined by single spaces ('' without words).
-
-    The grouping is per file, so a group never exceeds one document; the
-    partial aggregation happens in the task that exploded the file.
-    """
-    docs = (stemmed.groupBy("path")
-            .agg(F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("_s"))
-            .select("path", F.array_join(F.col("_s.stem"), " ").alias("text")))
-    return (files.select("path").join(docs, "path", "left")
-            .select("path", F.coalesce(F.col("text"), F.lit("")).alias("text")))
+def stemmed_text(words: str = "words") -> Column:
+    """The stems of a file joined by single spaces ('' without words)."""
+    return F.coalesce(F.array_join(F.col(words)["stem"], " "), F.lit(""))
 
 
 def folder_profile(listing: DataFrame, root: str) -> DataFrame:

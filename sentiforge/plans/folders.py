@@ -55,8 +55,8 @@ class FolderRun:
 
     @cached_property
     def files(self) -> DataFrame:
-        """(path, modified_at, folder, category, text) of the counted files, checkpointed."""
-        return checkpointed(fo.counted_files(self.listing, self.root))
+        """(path, modified_at, folder, category, text, file_no) of the counted files, checkpointed."""
+        return checkpointed(fo.counted_files(self.listing, self.root).withColumn("file_no", F.monotonically_increasing_id()))
 
     @cached_property
     def words(self) -> DataFrame:
@@ -69,14 +69,13 @@ class FolderRun:
 
     @cached_property
     def stemmed(self) -> DataFrame:
-        occ = fo.word_occurrences(self.files)
-        return fo.join_stems(occ, self.stems)
+        """(path, category, words): the words of every file with their positions and stems."""
+        return fo.stem_files(self.files, self.stems)
 
     @cached_property
     def corpus(self) -> DataFrame:
         """(path, text, category): the stemmed, labelled corpus."""
-        docs = fo.assemble_documents(self.files, self.stemmed)
-        return docs.join(self.files.select("path", "category"), "path").select("path", "text", "category")
+        return self.stemmed.select("path", fo.stemmed_text().alias("text"), "category")
 
 
 def scan_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,7 @@ def extract_words_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, pos, term, stem) for every word occurrence of the counted files."""
-    return FolderRun(spark, data_dir).stemmed
+    return FolderRun(spark, data_dir).stemmed.select("path", F.inline("words"))
 
 
 def stem_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +110,7 @@ def stem_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, text): each file's stems in reading order, space-separated."""
-    run = FolderRun(spark, data_dir)
-    return fo.assemble_documents(run.files, run.stemmed)
+    return FolderRun(spark, data_dir).corpus.select("path", "text")
 
 
 def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Landing-folder jobs against a plain-Python reading of the same file listing."""
 
+import hashlib
 import os
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from sentiforge.functions.stemmer import stem_terms
+from sentiforge.functions.text import default_stop_words
 from sentiforge.plans import folders as jobs
+from sentiforge.sources.csv import read_corpus_csv
 
 ROOT = "/landing/review_corpus/"
 
@@ -148,3 +152,53 @@ def test_upserted_corpus_equals_the_rebuilt_corpus(spark, data_dir):
     cols = ["path", "text", "category", "modified_at"]
     upserted = jobs.refresh_corpus_upsert(spark, data_dir)
     assert sorted(upserted.select(cols).collect()) == sorted(rebuilt.select(cols).collect())
+
+
+@pytest.fixture(scope="module")
+def stems(spark, data_dir):
+    """Stem of every lower-cased word, from the stemmer applied to a list of words."""
+    words = {w.lower() for _, t in counted(data_dir).values() for w in re.findall("[a-zA-Z]+", t)}
+    return {r.term: r.stem for r in stem_terms(spark.createDataFrame([(w,) for w in words], "term string")).collect()}
+
+
+def test_every_word_occurrence_is_stemmed(spark, data_dir, stems):
+    expected = {(p, i, w, stems[w.lower()]) for p, (_, t) in counted(data_dir).items() for i, w in enumerate(re.findall("[a-zA-Z]+", t))}
+    found = jobs.stem_corpus(spark, data_dir)
+    assert dict(found.dtypes) == {"path": "string", "pos": "int", "term": "string", "stem": "string"}
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+
+
+def test_prepared_corpus_csv_and_rejected_files(spark, data_dir, stems):
+    expected = {(p, " ".join(stems[w.lower()] for w in re.findall("[a-zA-Z]+", t)), "pos" if f.startswith("p") else "neg")
+                for p, (f, t) in counted(data_dir).items()}
+    jobs.prepare_corpus(spark, data_dir)
+    corpus = jobs.prepare_corpus(spark, data_dir)  # the second run replaces the first one's output
+    assert sorted(map(tuple, corpus.collect())) == sorted(expected)
+    run = jobs.FolderRun(spark, data_dir)
+    stored = read_corpus_csv(spark, run.path("prepared_corpus_csv"), infer_schema=False)
+    assert stored.columns == ["path", "text", "category"]
+    assert sorted((r.path, r.text or "", r.category) for r in stored.collect()) == sorted(expected)
+    rejected = {r.path: r.reason for r in spark.read.parquet(run.path("rejected_files")).collect()}
+    assert rejected == {p: reason(r) for p, r in listing(data_dir).items() if reason(r)}
+
+
+def test_keywords_of_the_folder_corpus(spark, data_dir, stems):
+    """The whole way from the landing folder to keywords: vocabulary, model weights and log-odds agree on the words."""
+    texts = [({stems[w.lower()] for w in re.findall("[a-zA-Z]+", t)}, f) for f, t in counted(data_dir).values()]
+    stop = set(default_stop_words())
+    frequency = Counter(w for words, _ in texts for w in words - stop)
+    vocabulary = {r.term: r.doc_freq for r in jobs.stemmed_vocabulary(spark, data_dir).collect()}
+    assert vocabulary == {w: n for w, n in frequency.items() if n >= 0.03 * len(texts)}
+    for job in (jobs.train_from_folders, jobs.stemmed_top_keywords):
+        rows = job(spark, data_dir).collect()
+        weights = {c: [r.weight for r in sorted(rows, key=lambda r: r.rank) if r.category == c] for c in ("pos", "neg")}
+        assert {r.term for r in rows} <= set(vocabulary) and all(len(w) == min(10, len(vocabulary)) for w in weights.values())
+        down, up = sorted(weights.values(), key=lambda w: w[0], reverse=True)
+        assert down == sorted(down, reverse=True) and up == sorted(up)
+    metrics = spark.read.parquet(jobs.FolderRun(spark, data_dir).path("folder_training_metrics")).first()
+    assert metrics.n == sum(side == "test" for side in (split_side_of(p) for p in counted(data_dir)))
+
+
+def split_side_of(path):
+    return "train" if int(hashlib.md5(f"100:{path}".encode()).hexdigest()[:8], 16) / 2**32 < 0.8 else "test"

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from sentiforge.operators.model import fit_logistic, score_with_model
 from sentiforge.plans import handoff, reports, training
 from sentiforge.plans import reports_sql, reviews_sql
 from sentiforge.plans.handoff_sql import LABELLED_PAIRS_SQL
@@ -134,3 +135,31 @@ def test_keyword_stability_counts_every_fold_list(spark, sf001):
     full = {(r.category, r.term) for r in training.keyword_report(spark, sf001).collect()}
     listed = {(r.category, r.term) for r in rows}
     assert len(full & listed) >= len(full) // 2
+
+
+def test_best_set_is_refitted_on_all_training_rows(spark, sf001, matrix):
+    run = training.TrainingRun(spark, sf001)
+    scored = {r.review_id: r for r in training.score_best_model(spark, sf001).collect()}
+    sets = spark.read.parquet(run.path("cross_validation")).collect()  # as the scoring run itself judged them
+    assert len(sets) == 27
+    best = min(sets, key=lambda r: (-r.mean_metric, r.reg_param, r.elastic_net, r.max_iter))
+    refitted = fit_logistic(run.train_features, best.max_iter, best.reg_param, best.elastic_net)
+    expected = {r.review_id: r for r in score_with_model(refitted, run.test_features, ["review_id", "label"]).collect()}
+    assert set(scored) == set(expected)
+    for key, row in scored.items():
+        assert row.p1 == pytest.approx(expected[key].p1, abs=1e-6) and row.label == expected[key].label
+        assert row.prediction == float(row.p1 > 0.5)
+    tuned = training.classify_corpus_tuned(spark, sf001).collect()
+    assert {(r.reg_param, r.elastic_net, r.max_iter) for r in tuned} == {(best.reg_param, best.elastic_net, best.max_iter)}
+    assert {r.review_id: r.prediction for r in tuned} == {key: row.prediction for key, row in scored.items()}
+
+
+def test_other_features_and_split_score_their_test_rows(spark, sf001):
+    _, sides = duck_rows(sf001, reviews_sql.SPLIT_SIDES_SQL)
+    hashed = training.classify_hashed_tfidf(spark, sf001).collect()
+    assert {r.review_id for r in hashed} == {key for key, side in sides if side == "test"}
+    drawn = training.classify_with_reference_split(spark, sf001).collect()
+    assert {r.review_id for r in drawn} < {key for key, _ in sides} and 0.1 < len(drawn) / len(sides) < 0.3
+    for rows in (hashed, drawn):
+        right = [[r.prediction == label for r in rows if r.label == label] for label in (0.0, 1.0)]
+        assert sum(sum(x) / len(x) for x in right) / 2 > 0.5
