@@ -62,6 +62,23 @@ def score_with_model(model: LogisticRegressionModel, docs: DataFrame, keep: Sequ
             .withColumn("prediction", hard_prediction(F.col("p1"))))
 
 
+def score_out_of_fold(rows: DataFrame, keep: Sequence[str], num_folds: int = 5) -> DataFrame:
+    """(keep..., p1): each row of ``rows`` scored by a model trained on the rows of all other ``fold`` values.
+
+    ``p1`` is NULL where the other folds lack a class.
+    """
+    classes = {(row.fold, row.label) for row in rows.select("fold", "label").distinct().collect()}
+    scored = None
+    for fold in range(num_folds):
+        held = rows.filter(F.col("fold") == fold)
+        if len({label for other, label in classes if other != fold}) == 2:
+            part = score_with_model(fit_logistic(rows.filter(F.col("fold") != fold)), held, keep).drop("prediction")
+        else:
+            part = held.select(*keep, F.lit(None).cast("double").alias("p1"))
+        scored = part if scored is None else scored.union(part)
+    return scored
+
+
 def feature_moments(train_entries: DataFrame, n_rows: Column) -> DataFrame:
     """(term_index, sigma): sample standard deviation of each feature over the training rows.
 
