@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiforge.llm.sampling import held_out, sample_per_class
-from sentiforge.llm.text_arrays import LOWER, slices
+from sentiforge.llm.text_arrays import LOWER, Slice, slices
 
 STEPS, STATES = 64, 8
-#: Texts of each language, and stretches of each text, that the network learns from at most.
-TEXTS_PER_LANGUAGE, STRETCHES_PER_TEXT = 600, 8
+#: Texts of each language that the network learns from at most.
+TEXTS_PER_LANGUAGE = 600
 UNKNOWN = "und"
 
 
@@ -29,6 +29,16 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def cut_stretches(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """All stretches of the texts one after another, filled up with zeros, and where those of each text end."""
+    sizes = np.diff(part.offsets)
+    rows = -(-sizes // STEPS)
+    ends = np.cumsum(rows)
+    codes = np.zeros((int(ends[-1]), STEPS), np.uint8)
+    codes.ravel()[np.arange(len(part.data)) + np.repeat((ends - rows) * STEPS - part.offsets[:-1], sizes)] = LOWER[part.data]
+    return codes, ends
+
+
 class RecurrentLayer:
     """One gated recurrent layer; arrays have a column for each stretch.
 
@@ -109,17 +119,20 @@ class ByteNetwork:
         scores /= scores.sum(axis=1, keepdims=True)
         return scores, ahead, back
 
-    def train(self, codes: np.ndarray, labels: np.ndarray, rounds: int = 300, batch: int = 256, rate: float = 0.01,
+    def train(self, codes: np.ndarray, ends: np.ndarray, labels: np.ndarray, rounds: int = 300, batch: int = 256, rate: float = 0.01,
               seed: int = 0) -> None:
-        """Fit to stretches (rows of ``codes``) of known language; steps follow Adam."""
-        random = np.random.default_rng(seed)
+        """Fit to texts of known language; steps follow Adam.
+
+        ``codes`` and ``ends`` are those of :func:`cut_stretches`. Each step draws texts, and a stretch of each.
+        """
+        random, counts = np.random.default_rng(seed), np.diff(np.append(0, ends))
         weights = [self.forwards.inputs, self.forwards.states, self.backwards.inputs, self.backwards.states,
                    self.layer, self.bias]
         means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
         n = STATES
         for step in range(1, rounds + 1):
-            chosen = random.integers(0, len(codes), min(batch, len(codes)))
-            part = np.ascontiguousarray(codes[chosen].T)
+            chosen = random.integers(0, len(ends), batch)
+            part = np.ascontiguousarray(codes[ends[chosen] - 1 - random.integers(0, counts[chosen])].T)
             errors, ahead, back = self.read(part, keep=True)
             errors[:, labels[chosen], np.arange(len(chosen))] -= 1
             errors *= (part > 0)[:, None, :] / np.float32(part.size)
@@ -139,14 +152,9 @@ class ByteNetwork:
         """The most probable language of each text and its mean probability over the text's bytes."""
         best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         for part in slices(texts, 1 << 18):
-            sizes = np.diff(part.offsets)
-            rows = -(-sizes // STEPS)
-            ends = np.cumsum(rows)
-            if not ends[-1]:
+            codes, ends = cut_stretches(part)
+            if not len(codes):
                 continue
-            codes = np.zeros((int(ends[-1]), STEPS), np.uint8)
-            shifts = (ends - rows) * STEPS - part.offsets[:-1]
-            codes.ravel()[np.arange(len(part.data)) + np.repeat(shifts, sizes)] = LOWER[part.data]
             total = np.zeros((int(ends[-1]) + 1, len(self.languages)))
             for at in range(0, len(codes), 4096):
                 block = np.ascontiguousarray(codes[at:at + 4096].T)
@@ -160,38 +168,20 @@ class ByteNetwork:
         return best, np.minimum(score, 1.0)
 
 
-def stretches(rows: DataFrame) -> DataFrame:
-    """(lang, codes): stretches spread evenly over each text, one row each."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            languages, found = [], []
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                data = (text or "").encode()
-                count = min(STRETCHES_PER_TEXT, -(-len(data) // STEPS))
-                for i in range(count):
-                    start = i * max(len(data) - STEPS, 0) // max(count - 1, 1)
-                    languages.append(lang)
-                    found.append(data[start:start + STEPS])
-            yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(found, pa.binary())],
-                                             ["lang", "codes"])
-
-    return rows.select("lang", "text").mapInArrow(cut, "lang string, codes binary")
-
-
 def fit_languages(documents: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> ByteNetwork | None:
-    """Learn from at most ``texts`` rows of each language that aren't held out; None if there are none."""
-    known = documents.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out("doc_id", 5, 0))
-    rows = stretches(sample_per_class(known.select("doc_id", "lang", "text"), "lang", "doc_id", texts)).toArrow()
+    """Learn every language from at most ``texts`` of its rows that aren't held out; None if there are none.
+
+    The sampled rows are read whole on the driver.
+    """
+    known = documents.filter(F.col("lang").isNotNull() & (F.col("text") != "") & ~held_out("doc_id", 5, 0))
+    rows = sample_per_class(known.select("doc_id", "lang", "text"), "lang", "doc_id", texts).select("lang", "text").toArrow()
     if not len(rows):
         return None
     languages = sorted(set(rows["lang"].to_pylist()))
-    codes = np.zeros((len(rows), STEPS), np.uint8)
-    for row, data in zip(codes, rows["codes"].to_pylist()):
-        row[:len(data)] = LOWER[np.frombuffer(data, np.uint8)]
     places = {lang: i for i, lang in enumerate(languages)}
+    (part,) = slices(rows["text"].combine_chunks(), 1 << 62)
     network = ByteNetwork(languages)
-    network.train(codes, np.array([places[lang] for lang in rows["lang"].to_pylist()]))
+    network.train(*cut_stretches(part), np.array([places[lang] for lang in rows["lang"].to_pylist()]))
     return network
 
 

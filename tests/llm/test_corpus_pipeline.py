@@ -33,3 +33,10 @@ def test_odd_and_missing_rows(spark):
             part.count()
             if name == "near_dedup" and part.count():
                 assert sorted(str(row.doc_id) for row in part.collect()) == ["1", "4", "5", "None"]  # 8 of 11 shingles are too few
+
+
+def test_whole_run(spark, sf0001):
+    documents = read_table(spark, sf0001, "documents")
+    rows = corpus_pipeline.run(spark, sf0001).collect()
+    assert {row.doc_id for row in rows} < {row.doc_id for row in documents.select("doc_id").collect()}
+    assert len({row.doc_id for row in rows}) > documents.count() / 2 and all(row.n_tokens == len(row.ids) > 0 for row in rows)

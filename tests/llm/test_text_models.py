@@ -11,8 +11,9 @@ from sentiforge.llm import jobs
 from sentiforge.llm.encoding import encode_texts
 from sentiforge.llm.language import predict_language
 from sentiforge.llm.licenses import NoticeFinder, find_licenses
+from sentiforge.llm.near_duplicates import group_near_duplicates
 from sentiforge.llm.quality import score_quality
-from sentiforge.llm.sampling import held_out
+from sentiforge.llm.sampling import held_out, sample_per_class
 from sentiforge.sources.tables import read_table
 
 # made up for the tests: null, empty, blank, odd and very long texts, and a repeated row
@@ -116,3 +117,36 @@ def test_hold_out_follows_the_key(spark):
     import zlib
     rows = spark.range(200).select("id", held_out("id", 5, 0).alias("out")).collect()
     assert all(row.out == (zlib.crc32(str(row.id).encode()) % 5 == 0) for row in rows)
+
+
+def constructed_pair() -> tuple[str, str]:
+    """Two words of 2,048 letters whose polynomials agree modulo any power of two up to 2^64."""
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate(str.maketrans("ab", "ba"))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_constructed_words_stay_apart(spark):
+    one, other = constructed_pair()
+    texts = [one, other, f"{one} {other} {one}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=model)
+    assert [list(row.ids) for row in sorted(encode_texts(table, model).collect())] == library.encode(texts)
+    copies = group_near_duplicates(table.limit(2), 3, 0.85).collect()
+    assert {row.component_id for row in copies} == {0, 1}
+
+
+def test_language_found_late_in_its_texts(spark):
+    # made up for the test: all texts begin alike, and only their last quarter differs
+    ends = {"xa": "zab zeb zib zob ", "xb": "muk mok mik mek "}
+    rows = [(i, "the same words stand here " * 30 + ends[lang] * 16, lang) for i, lang in enumerate(["xa", "xb"] * 60)]
+    found = predict_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert all(row.lang_pred == rows[row.doc_id][2] for row in found)
+
+
+def test_every_label_is_sampled(spark):
+    rows = spark.range(30_000).selectExpr("id AS doc_id", "IF(id < 20000, 'common', string(id % 2500)) AS lang")
+    counts = {row.lang: row["count"] for row in sample_per_class(rows, "lang", "doc_id", 600, most=10_000).groupBy("lang").count().collect()}
+    assert len(counts) == 2501 and max(counts.values()) == 3
