@@ -39,9 +39,3 @@ def add_tokens(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``tokens`` (training tokenizer) and ``filtered`` (default stop words removed)."""
     return (df.withColumn("tokens", tokenize(text))
             .withColumn("filtered", remove_stop_words(F.col("tokens"))))
-
-
-def preprocess(labelled: DataFrame, dictionary: DataFrame, key: str = "review_id") -> DataFrame:
-    """(key, tokens, filtered, label) for every labelled row; rows without tokens stay."""
-    return (add_tokens(attach_labels(labelled, dictionary))
-            .select(key, "tokens", "filtered", "label"))

@@ -2,8 +2,8 @@
 
 Fields are quoted where needed with doubled quotes, multi-line fields stay
 one record, and no white space is trimmed on either side, so every text
-(commas, quotes, CR LF, tabs, padding, non-ASCII) reads back exactly. An
-empty text is written as a quoted empty field and reads back as ''.
+(commas, quotes, CR LF, tabs, padding, non-ASCII) reads back exactly. Only an
+empty text doesn't: it is written as a quoted empty field and reads back as NULL.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def read_corpus_csv(spark: SparkSession, path: str, infer_schema: bool = True) -
 
     ``multiLine`` makes each file one split, the price of exact multi-line
     fields; write the corpus as many part files to keep reading parallel.
-    Empty quoted fields read as ''.
+    Empty fields read as NULL.
     """
     return (spark.read.options(**READ_OPTIONS).option("inferSchema", str(infer_schema).lower())
             .option("emptyValue", "").csv(path))

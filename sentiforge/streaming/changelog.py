@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -38,10 +39,15 @@ def batch_writer(root: str, transform: Callable[[DataFrame, int], DataFrame]):
 
 
 def read_changelog(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All batches written so far (empty with ``schema`` when none)."""
+    """All batches written so far (empty with ``schema`` when none).
+
+    Only a missing folder means that none was written; a folder that can't be listed is an error.
+    """
     try:
         return spark.read.schema(schema).parquet(root)
-    except Exception:  # no batch written yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sentiforge.functions.text import remove_stop_words, tokenize
+from sentiforge.operators.features import term_statistics
 from sentiforge.operators.scoring import score_with_weights
 from sentiforge.operators.versions import latest_versions
 from sentiforge.operators.weights import log_odds_intercept, log_odds_weights
@@ -103,75 +99,59 @@ def stream_score_reviews(spark: SparkSession, data_dir: str, files_per_trigger:
     return cur.select("review_id", "updated_at", "category", "margin", "p1", "prediction")
 
 
-DELTAS = T.StructType([
-    T.StructField("term", T.StringType()), T.StructField("d_docs", T.LongType()),
-    T.StructField("d_count", T.LongType()),
+TERM_CHANGES = T.StructType([
+    T.StructField("review_id", T.LongType()), T.StructField("updated_at", T.TimestampType()),
+    T.StructField("filtered", T.ArrayType(T.StringType())), T.StructField("batch_id", T.IntegerType()),
 ])
 
 
 def stream_term_doc_freq(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Running document frequency of every stop-word-free term over the current version of each review.
 
-    The state per review holds its kept version's term counts, so a newer
-    version retracts the older one's terms; the per-batch deltas are summed
-    by term into the running table.
+    Each batch appends the terms of its newest version of every review to a changelog. The terms of the newest entry
+    per review count, so a newer version takes back those of the older one, and late or repeated rows change nothing.
     """
-    base = output_path(spark, data_dir, "stream_term_doc_freq_v1")
-
-    def term_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Retract the kept version's terms and add the newer version's, per review."""
-        last_at = pd.Timestamp(state.get[0]) if state.exists else None
-        old = dict(zip(state.get[1], state.get[2])) if state.exists else {}
-        best = None
-        for pdf in pdfs:
-            if len(pdf):
-                cand = pdf.loc[pdf["updated_at"].idxmax()]
-                if best is None or cand["updated_at"] > best["updated_at"]:
-                    best = cand
-        if best is None or (last_at is not None and best["updated_at"] <= last_at):
-            return
-        new = Counter(best["filtered"])
-        rows = [(t, -1, -c) for t, c in old.items()] + [(t, 1, c) for t, c in new.items()]
-        state.update((best["updated_at"], list(new.keys()), [int(c) for c in new.values()]))
-        if rows:
-            yield pd.DataFrame(rows, columns=["term", "d_docs", "d_count"])
-
+    base = output_path(spark, data_dir, "stream_term_doc_freq_v2")
     stream = file_stream(spark, table_path(data_dir, "reviews"), REVIEWS_SCHEMA, files_per_trigger)
-    terms = stream.select("review_id", "updated_at", remove_stop_words(tokenize("comments")).alias("filtered"))
-    state = T.StructType([T.StructField("updated_at", T.TimestampType()),
-                          T.StructField("terms", T.ArrayType(T.StringType())),
-                          T.StructField("counts", T.ArrayType(T.LongType()))])
-    deltas = terms.groupBy("review_id").applyInPandasWithState(
-        term_deltas, DELTAS, state, "append", GroupStateTimeout.NoTimeout)
-    run_available(deltas.writeStream.foreachBatch(batch_writer(f"{base}/deltas", lambda b, i: b)),
-                  f"{base}/checkpoint")
-    all_deltas = read_changelog(spark, f"{base}/deltas", DELTAS)
-    return (all_deltas.groupBy("term")
-            .agg(F.sum("d_docs").cast("bigint").alias("doc_freq"), F.sum("d_count").cast("bigint").alias("term_count"))
-            .filter(F.col("doc_freq") > 0))
+
+    def newest_terms(batch: DataFrame, batch_id: int) -> DataFrame:
+        newest = latest_versions(batch, "review_id", "updated_at", ["comments"])
+        return newest.select("review_id", "updated_at", remove_stop_words(tokenize("comments")).alias("filtered"))
+
+    run_available(stream.writeStream.foreachBatch(batch_writer(f"{base}/changes", newest_terms)), f"{base}/checkpoint")
+    current = current_from_changelog(spark, f"{base}/changes", TERM_CHANGES, "review_id", "updated_at")
+    return term_statistics(current).select("term", "doc_freq", "term_count")
 
 
 ARRIVALS = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("grp", T.StringType()),
-    T.StructField("review_id", T.LongType()), T.StructField("updated_at", T.TimestampType()),
+    T.StructField("review_id", T.LongType()), T.StructField("n_versions", T.LongType()),
     T.StructField("batch_id", T.IntegerType()),
 ])
 
 
-def stream_hourly_arrivals(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def stream_hourly_arrivals(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None,
+                           lateness: str | None = None) -> DataFrame:
     """Hourly counts of review versions by class as the export streams in, late versions included.
 
-    Each batch writes its distinct (hour window, group, review, version) rows, and repeats across
-    batches collapse when the table is read, so a row counts however late it arrives.
+    The state of an hour holds the versions of each review seen in it, so repeats count once across batches. It is kept
+    for good, as a row may arrive however late, unless ``lateness`` (such as ``180 days``) bounds the delay. Every batch
+    writes the counts that it changed; the newest one of each review and hour counts. Hours start in UTC whatever the
+    session's time zone.
     """
-    base = output_path(spark, data_dir, "stream_hourly_arrivals_v2")
+    base = output_path(spark, data_dir, "stream_hourly_arrivals_v3")
     stream = file_stream(spark, table_path(data_dir, "reviews"), REVIEWS_SCHEMA, files_per_trigger)
+    if lateness:
+        stream = stream.withWatermark("updated_at", lateness)
     grp = (F.when(F.col("category").isin("pos", "neg"), F.col("category"))
            .when(F.col("category").isNull(), "unlabelled").otherwise("other"))
-    rows = stream.select(F.date_trunc("hour", "updated_at").alias("window_start"), grp.alias("grp"), "review_id", "updated_at")
-    run_available(rows.writeStream.foreachBatch(batch_writer(f"{base}/changes", lambda b, i: b.dropDuplicates())),
+    counts = (stream.groupBy(F.window("updated_at", "1 hour"), grp.alias("grp"), "review_id")
+              .agg(F.size(F.collect_set("updated_at")).cast("long").alias("n_versions"))
+              .select(F.col("window.start").alias("window_start"), "grp", "review_id", "n_versions"))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{base}/changes", lambda b, i: b)),
                   f"{base}/checkpoint")
-    rows = read_changelog(spark, f"{base}/changes", ARRIVALS).select("window_start", "grp", "review_id", "updated_at")
-    distinct = rows.dropDuplicates()
-    return (distinct.groupBy("window_start", "grp")
-            .agg(F.count(F.lit(1)).alias("n_versions"), F.count_distinct("review_id").alias("n_reviews")))
+    # versions are only ever added to an hour, so its largest count is the newest
+    newest = (read_changelog(spark, f"{base}/changes", ARRIVALS).groupBy("window_start", "grp", "review_id")
+              .agg(F.max("n_versions").alias("n_versions")))
+    return (newest.groupBy("window_start", "grp")
+            .agg(F.sum("n_versions").alias("n_versions"), F.count("*").alias("n_reviews")))
