@@ -30,8 +30,8 @@ from sentiforge.sources.outputs import checkpointed
 LEADING = 2
 #: Words from which a line has open groups of words, and from which it has open thirds instead.
 GROUPS_FROM, OPEN_FROM = 5, 12
-#: Longer lines are recognized by each stretch of about so many words.
-STRETCH_WORDS = 12
+#: Longer lines are also recognized by each stretch of about so many words.
+STRETCH_WORDS = 20
 #: Groups that the words of a shorter line are dealt to.
 GROUPS = 5
 #: A template with open groups needs so many times the places of others, and so many times those expected by chance.
@@ -145,8 +145,9 @@ def line_templates(documents: DataFrame, least_documents: int, least_words: int)
                     for i in (1, 2, 3):
                         fours[:-i] = fours[:-i] * _STEP + hashes[i:]
                     fours, spans = mixed(fours), np.column_stack([begin, begin + words - 3]).ravel()
-                    found.append((long, np.maximum.reduceat(fours, spans)[::2], 0 * words))
-                    count_in = words // STRETCH_WORDS
+                    count_in = np.maximum(words // STRETCH_WORDS, 1)
+                    single = np.flatnonzero(count_in == 1)  # the largest hash is a second chance for a single stretch
+                    found.append((long[single], np.maximum.reduceat(fours, spans)[::2][single], 0 * single))
                     line = np.repeat(np.arange(len(long)), count_in)
                     stretch = ranges(0 * count_in, count_in)
                     cut = [begin[line] + (words[line] - 3) * (stretch + i) // count_in[line] for i in (0, 1)]
