@@ -145,9 +145,9 @@ def line_templates(documents: DataFrame, least_documents: int, least_words: int)
                     for i in (1, 2, 3):
                         fours[:-i] = fours[:-i] * _STEP + hashes[i:]
                     fours, spans = mixed(fours), np.column_stack([begin, begin + words - 3]).ravel()
-                    count_in = np.maximum(words // STRETCH_WORDS, 1)
-                    single = np.flatnonzero(count_in == 1)  # the largest hash is a second chance for a single stretch
-                    found.append((long[single], np.maximum.reduceat(fours, spans)[::2][single], 0 * single))
+                    count_in = np.maximum(words // STRETCH_WORDS, np.minimum(words // OPEN_FROM, 2))
+                    few = np.flatnonzero(count_in <= 2)  # the largest hash is one more chance for few stretches
+                    found.append((long[few], np.maximum.reduceat(fours, spans)[::2][few], 0 * few))
                     line = np.repeat(np.arange(len(long)), count_in)
                     stretch = ranges(0 * count_in, count_in)
                     cut = [begin[line] + (words[line] - 3) * (stretch + i) // count_in[line] for i in (0, 1)]
