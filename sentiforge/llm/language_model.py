@@ -1,12 +1,14 @@
 """Score texts with a log-bilinear language model over word classes.
 
-Frequent words are classes of their own; other words share classes by their last letters. The model
-gives the probability of the next word's class from the class before it: the product of two learned
-vectors plus a bias, normalized over all classes. Within its class a word has its smoothed share.
-
-All training texts count: Spark adds up how often each word occurs and how often each class follows
-each other one. That table has a fixed size and holds all that noise-contrastive estimation needs, so the
-driver fits the vectors to the whole corpus with numpy, with the expected noise instead of drawn noise.
+Frequent words are classes of their own; other words share classes by their last letters. The number of
+both grows with the training text. Each of the two words before gives a probability of the next word's class:
+the product of two learned vectors plus a bias, normalized over all classes. Both are mixed. Within its class a
+word has its smoothed share.
+
+All training texts count: Spark adds up how often each word occurs and how often each class follows each
+other one. Noise-contrastive estimation with the expected noise fits the vectors to these counts. With the
+target vectors given, every context vector is a small problem of its own, and the other way round; so Spark
+deals out blocks of rows, in turns, and only the vectors themselves pass through the driver.
 """
 
 from __future__ import annotations
@@ -16,25 +18,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiforge.llm.sampling import held_out
 from sentiforge.llm.text_arrays import LOWER, Slice, find_words, hash_words, mixed, slices
 from sentiforge.sources.outputs import checkpointed
 
-#: A word with at least one in so many tokens is a class of its own; so there are at most that many.
-OWN_CLASSES = 512
-#: Classes of the other words.
-SHARED_CLASSES = 512
+#: With N training tokens, a word with a share of 1 / (40 * cube root of N) is a class of its own,
+#: and 4 * cube root of N classes are shared by the other words.
+OWN_GROWTH, SHARED_GROWTH = 40, 4
 #: A word with at least one in so many tokens is looked up in the task, any other by a join.
 FREQUENT_WORDS = 1 << 20
+#: Weights of the probabilities given by the word before, and by the word before that.
+WEIGHTS = (0.8, 0.2)
+#: Cells of a block of rows that is fitted at once.
+BLOCK_CELLS = 1 << 21
 #: The end of a text, counted as a word.
 END = np.uint64(1)
 
 
 class Tokens(NamedTuple):
-    """Word hashes of a slice, each text followed by ``END``; their shared classes; where each text begins."""
+    """Word hashes of a slice, each text followed by ``END``; hashes of their last letters; where each text begins."""
 
     words: np.ndarray
     shared: np.ndarray
@@ -53,12 +59,12 @@ def read_tokens(part: Slice) -> Tokens:
     for back in (1, 2, 3):
         at = found.ends - back
         ending = ending * np.uint64(257) + np.where(at >= found.starts, LOWER[part.data[np.maximum(at, 0)]], 0).astype(np.uint64)
-    shared[inside] = (mixed(ending) % np.uint64(SHARED_CLASSES)).astype(np.int32)
+    shared[inside] = (mixed(ending) >> np.uint64(33)).astype(np.int32)
     return Tokens(words, shared, bounds)
 
 
 def count_words(documents: DataFrame) -> DataFrame:
-    """(word, shared, n): how often each word hash occurs, and the class that it shares."""
+    """(word, shared, n): how often each word hash occurs, and the hash of its last letters."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,78 +90,162 @@ class Vocabulary:
     def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
-        own = (self.counts * OWN_CLASSES >= total) | (self.words == END)
-        self.classes = np.where(own, SHARED_CLASSES + np.cumsum(own) - 1, -1).astype(np.int32)
-        self.size = SHARED_CLASSES + int(own.sum())
+        self.shared, self.least = shared_classes(total), least_own_count(total)
+        own = (self.counts >= self.least) | (self.words == END)
+        self.classes = np.where(own, self.shared + np.cumsum(own) - 1, -1).astype(np.int32)
+        self.size = self.shared + int(own.sum())
 
     def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The class of each token, and its count; 0 if it isn't among the frequent words."""
         at = np.minimum(np.searchsorted(self.words, tokens.words), len(self.words) - 1)
         known = self.words[at] == tokens.words
         own = np.where(known, self.classes[at], -1)
-        return np.where(own >= 0, own, tokens.shared), np.where(known, self.counts[at], 0)
+        return np.where(own >= 0, own, tokens.shared % self.shared), np.where(known, self.counts[at], 0)
+
+    def contexts(self, classes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        """The contexts of each token: the class of the word before it, and ``size`` plus that of the one before that.
+
+        Before a text stands ``END``.
+        """
+        found = []
+        for back in range(len(WEIGHTS)):
+            classes = np.roll(classes, 1)
+            classes[bounds[:-1]] = self.classes[np.searchsorted(self.words, END)]
+            found.append(classes.astype(np.int64) + back * self.size)
+        return found
+
 
-    def end_class(self) -> int:
-        return int(self.classes[np.searchsorted(self.words, END)])
+def shared_classes(total: int) -> int:
+    return int(np.ceil(SHARED_GROWTH * np.cbrt(total)))
 
 
-def count_followers(documents: DataFrame, shared) -> DataFrame:
-    """(left, right, n): how often a word of class ``right`` follows one of class ``left``."""
+def least_own_count(total: int) -> float:
+    return float(max(total / (OWN_GROWTH * np.cbrt(total)), total / FREQUENT_WORDS))
+
+
+def count_followers(documents: DataFrame, shared: Broadcast) -> DataFrame:
+    """(left, right, n): how often a word of class ``right`` has the context ``left``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
-        size = vocabulary.size
-        total = np.zeros(size * size, np.int64)
         for batch in batches:
+            codes = []
             for part in slices(batch.column("text")):
-                classes, _ = vocabulary.look_up(read_tokens(part))
-                before = np.append(vocabulary.end_class(), classes[:-1]).astype(np.int64)
-                total += np.bincount(before * size + classes, minlength=size * size)
-        pairs = np.flatnonzero(total)
-        for at in range(0, len(pairs), 100_000):
-            part = pairs[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array((part // size).astype(np.int32)), pa.array((part % size).astype(np.int32)),
-                                              pa.array(total[part])], ["left", "right", "n"])
+                tokens = read_tokens(part)
+                classes, _ = vocabulary.look_up(tokens)
+                codes += [before * vocabulary.size + classes for before in vocabulary.contexts(classes, tokens.bounds)]
+            if codes:
+                pairs, times = np.unique(np.concatenate(codes), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "n"])
+
+    size = shared.value.size
+    return (documents.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+            .select(F.expr(f"int(pair div {size})").alias("left"), F.expr(f"int(pair % {size})").alias("right"), "n"))
+
 
-    return documents.select("text").mapInArrow(count, "left int, right int, n long").groupBy("left", "right").agg(
-        F.sum("n").alias("n"))
+def fit_rows(seen: np.ndarray, drawn: np.ndarray, offset: np.ndarray, features: np.ndarray, start: np.ndarray,
+             steps: int = 8) -> np.ndarray:
+    """The vector of each row that best tells its ``seen`` counts from the ``drawn`` noise in every column.
+
+    The logarithm of the odds is ``offset`` plus the product of the vector and the column's ``features``. Newton
+    steps, with a normal prior on the vectors; no step changes a cell by more than 2.
+    """
+    weights = start.copy()
+    width = features.shape[1]
+    parts = np.array_split(np.arange(len(features)), len(features) // 4096 + 1)
+    for _ in range(steps):
+        real = 1 / (1 + np.exp(-np.clip(offset + weights @ features.T, -40, 40)))
+        slope = (seen - (seen + drawn) * real) @ features - weights
+        curve = (seen + drawn) * real * (1 - real)
+        curves = sum(curve[:, part] @ np.einsum("ij,ik->ijk", features[part], features[part]).reshape(len(part), -1) for part in parts)
+        change = np.linalg.solve(curves.reshape(-1, width, width) + np.eye(width), slope[:, :, None])[:, :, 0]
+        weights += change * (2 / np.maximum(np.abs(change @ features.T).max(axis=1), 2))[:, None]
+    return weights
 
 
 class LogBilinearModel:
-    """A vector for each class as context and one as target, and a bias for each target."""
+    """A vector for each context, and a vector and a bias for each target class."""
 
-    def __init__(self, size: int, dimensions: int = 24, seed: int = 0):
-        random = np.random.default_rng(seed)
-        self.context, self.target = (0.1 * random.standard_normal((size, dimensions)) for _ in "ab")
-        self.bias = np.zeros(size)
+    def __init__(self, contexts: int, size: int, dimensions: int = 16, seed: int = 0):
+        self.context = np.zeros((contexts, dimensions))
+        self.target = 0.5 * np.random.default_rng(seed).standard_normal((size, dimensions))
+        self.bias = np.zeros(size)  # beyond the logarithm of the target's frequency
 
-    def train(self, followers: np.ndarray, noise_words: int = 20, rounds: int = 400, rate: float = 0.05) -> None:
-        """Noise-contrastive estimation on ``followers`` (context x target counts); steps follow Adam.
+    def train(self, followers: DataFrame, noise_words: int = 10, rounds: int = 2) -> None:
+        """Noise-contrastive estimation on ``followers`` (left, right, n), by turns of contexts and targets.
 
         The model learns to tell each seen pair from ``noise_words`` words drawn by their frequency.
         """
-        seen = followers / max(followers.sum(), 1)
-        contexts, noise = seen.sum(axis=1), (followers.sum(axis=0) + 1) / (followers.sum() + len(followers))
-        self.bias = np.log(noise)
-        drawn = noise_words * np.outer(contexts, noise)
-        offset = np.log(noise_words * noise)
-        weights = [self.context, self.target, self.bias]
-        means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-        for step in range(1, rounds + 1):
-            real = 1 / (1 + np.exp(np.clip(offset - self.context @ self.target.T - self.bias, -50, 50)))
-            slope = drawn * real - seen * (1 - real)
-            now = rate * min(1, 2 * (1 - step / (rounds + 1)))
-            for weight, change, mean, square in zip(
-                    weights, (slope @ self.target, slope.T @ self.context, slope.sum(axis=0)), means, squares):
-                mean += 0.1 * (change - mean)
-                square += 0.01 * (change * change - square)
-                weight -= now * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-
-    def log_probabilities(self) -> np.ndarray:
-        """log10 of the probability of each target (column) after each context (row); each row adds up to 1."""
-        scores = self.context @ self.target.T + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
+        size, totals = len(self.bias), []
+        for side, rows in (("left", len(self.context)), ("right", size)):
+            found = followers.groupBy(side).agg(F.sum("n").alias("n")).toArrow()  # one row for each context or class
+            totals.append(np.bincount(found[side].to_numpy(), found["n"].to_numpy(), rows))
+        self.noise = (totals[1] + 1) / (totals[1].sum() + size)
+        for turn in range(2 * rounds + 1):
+            if turn % 2 == 0:
+                offset = self.bias - np.log(noise_words)
+                self.context = self._fit(followers, "left", "right", noise_words * totals[0], self.noise, offset,
+                                         self.target, self.context)
+            else:
+                features = np.column_stack([self.context, np.ones(len(self.context))])
+                start = np.column_stack([self.target, self.bias])
+                found = self._fit(followers, "right", "left", self.noise, noise_words * totals[0],
+                                  np.full(len(self.context), -np.log(noise_words)), features, start)
+                self.target, self.bias = found[:, :-1], found[:, -1]
+        blocks = np.array_split(self.context, len(self.context) * size // BLOCK_CELLS + 1)
+        self.normalizer = np.concatenate([np.log(np.exp(block @ self.target.T + self.bias) @ self.noise) for block in blocks])
+
+    @staticmethod
+    def _fit(followers: DataFrame, side: str, other: str, row_noise: np.ndarray, column_noise: np.ndarray, offset: np.ndarray,
+             features: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Vectors of all rows on one ``side``; those without any pair are 0."""
+        size = len(features)
+        height = min(max(BLOCK_CELLS // size, 1), -(-len(start) // 64))  # at least 64 blocks, so that all cores take part
+        sent = followers.sparkSession.sparkContext.broadcast((row_noise, column_noise, offset, features, start))
+
+        def fit(pairs: pa.Table) -> pa.Table:
+            row_noise, column_noise, offset, features, start = sent.value
+            which, row = np.unique(pairs[side].to_numpy(), return_inverse=True)
+            seen = np.zeros((len(which), size))
+            seen[row, pairs[other].to_numpy()] = pairs["n"].to_numpy()
+            found = fit_rows(seen, np.outer(row_noise[which], column_noise), offset, features, start[which])
+            return pa.table({"row": pa.array(which.astype(np.int32)), "vector": pa.array(list(found), pa.list_(pa.float64()))})
+
+        fitted = followers.groupBy((F.col(side) / height).cast("int")).applyInArrow(
+            fit, "row int, vector array<double>").toArrow()
+        result = np.zeros_like(start)
+        if fitted.num_rows:
+            result[fitted["row"].to_numpy()] = np.array(fitted["vector"].to_pylist())
+        return result
+
+    def probabilities(self, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Probability of each of ``classes`` in the context ``before``; over all classes they add up to 1."""
+        products = np.einsum("ij,ij->i", self.context[before], self.target[classes])
+        return self.noise[classes] * np.exp(products + self.bias[classes] - self.normalizer[before])
+
+
+def class_sizes(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Tokens and words of each shared class, and one more word that was never seen; 1 for a word of its own."""
+    sizes = np.ones(vocabulary.size)
+    alone = (F.col("n") >= vocabulary.least) | (F.col("word") == int(END))
+    found = counts.filter(~alone).groupBy((F.col("shared") % vocabulary.shared).alias("class")).agg(
+        (F.sum("n") + F.count("*")).alias("size")).toArrow()
+    sizes[found["class"].to_numpy()] += found["size"].to_numpy()
+    return sizes
+
+
+def is_frequent(total: int) -> Column:
+    return (F.col("n") >= total / FREQUENT_WORDS) | (F.col("word") == int(END))
+
+
+def learn(learned: DataFrame, counts: DataFrame, total: int) -> tuple[Broadcast, LogBilinearModel, np.ndarray]:
+    """The vocabulary, the model and the class sizes of the ``learned`` texts with these word ``counts``."""
+    frequent = counts.filter(is_frequent(total)).select("word", "n").toArrow()  # at most FREQUENT_WORDS + 1 rows
+    vocabulary = Vocabulary(frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), total)
+    shared = learned.sparkSession.sparkContext.broadcast(vocabulary)
+    model = LogBilinearModel(len(WEIGHTS) * vocabulary.size, vocabulary.size)
+    model.train(checkpointed(count_followers(learned, shared)))
+    return shared, model, class_sizes(counts, vocabulary)
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -176,34 +266,21 @@ def score_texts(documents: DataFrame) -> DataFrame:
             F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")) + 1).cast("long").alias("n_tokens"),
             *[F.lit(0).cast("long").alias(name) for name in ("n_known", "train_tokens")], F.lit(0.0).alias("base_score"),
             F.lit(0.0).alias("score"))
-    is_frequent = (F.col("n") >= total / FREQUENT_WORDS) | (F.col("word") == int(END))
-    frequent = counts.filter(is_frequent).select("word", "n").toArrow()  # at most FREQUENT_WORDS + 1 rows
-    vocabulary = Vocabulary(frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), total)
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    followers = np.zeros((vocabulary.size, vocabulary.size))
-    pairs = count_followers(learned, shared).toArrow()  # at most one row for each pair of classes
-    followers[pairs["left"].to_numpy(), pairs["right"].to_numpy()] = pairs["n"].to_numpy()
-    model = LogBilinearModel(vocabulary.size)
-    model.train(followers)
-    # words that share a class: their tokens and number, and one more word that was never seen
-    alone = (F.col("n") >= total / OWN_CLASSES) | (F.col("word") == int(END))
-    sizes = np.ones(vocabulary.size)
-    for row in counts.filter(~alone).groupBy("shared").agg((F.sum("n") + F.count("*")).alias("size")).collect():
-        sizes[row.shared] += row["size"]
-    tables = spark.sparkContext.broadcast((model.log_probabilities().astype(np.float32), np.log10(sizes)))
+    shared, model, sizes = learn(learned, counts, total)
+    tables = spark.sparkContext.broadcast((model, np.log10(sizes)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, (following, class_sizes) = shared.value, tables.value
+        vocabulary, (model, sizes) = shared.value, tables.value
         for batch in batches:
             columns, rare_words, rare_counts = [], [], []
             for part in slices(batch.column("text")):
                 tokens = read_tokens(part)
                 classes, counts = vocabulary.look_up(tokens)
-                before = np.append(vocabulary.end_class(), classes[:-1])
                 seen = np.log10(counts + 1.0)
-                in_model = following[before, classes].astype(np.float64) - class_sizes[classes]
-                in_model += np.where(classes < SHARED_CLASSES, seen, 0)
+                contexts = vocabulary.contexts(classes, tokens.bounds)
+                in_model = np.log10(sum(weight * model.probabilities(before, classes)
+                                        for weight, before in zip(WEIGHTS, contexts))) - sizes[classes]
+                in_model += np.where(classes < vocabulary.shared, seen, 0)
                 sums = [np.add.reduceat(x, tokens.bounds[:-1]) for x in (counts > 0, seen, in_model)]
                 columns.append([np.diff(tokens.bounds), sums[0].astype(np.int64), *sums[1:]])
                 rare = np.flatnonzero(counts == 0)
@@ -227,7 +304,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
         "rare array<long>, times array<long>")))
     rare = (scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("rare"))
             .select("row", F.col("rare.rare").alias("word"), F.col("rare.times").alias("times"))
-            .join(counts.filter(~is_frequent).select("word", "n"), "word")
+            .join(counts.filter(~is_frequent(total)).select("word", "n"), "word")
             .groupBy("row").agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("rare_seen")))
     return scored.drop("rare", "times").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
