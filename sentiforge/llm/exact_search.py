@@ -85,6 +85,7 @@ def exact_top_k(embeddings: DataFrame, every: int = 50, k: int = 5, scale: float
     the whole number floor(scale * x), and scores are whole numbers. Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``; a vector is not compared with its own id, and equal scores go to the smaller
     id. Vectors that are null, empty or not wholly finite take no part. All vectors have the same length.
+    Rows with one id count once, with the largest of their vectors.
     """
     vectors = usable_vectors(embeddings)
     if scale:

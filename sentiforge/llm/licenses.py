@@ -8,6 +8,7 @@ the whole notice with at most k errors and tells where it lies. Fixed phrases ar
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from functools import cache
 
@@ -62,27 +63,33 @@ class NoticeFinder:
 
     def find(self, text: str) -> list[tuple[int, int, str, int, int]]:
         """(start, end, label, errors, length of the wording) of every notice, in order of place."""
-        windows: dict[int, list[list[int]]] = {}
-        for last, where in self.pieces.iter(text):
-            for number, end in where:
-                _, _, size, errors = self.patterns[number]
-                start = max(last + 1 - end - errors - 1, 0)
-                stop = start + size + 2 * errors + 3
-                known = windows.setdefault(number, [])
-                if known and start <= known[-1][1]:
-                    known[-1][1] = max(known[-1][1], stop)
-                else:
-                    known.append([start, stop])
-        found = set()
-        for number, spans in windows.items():
-            pattern, label, size, _ = self.patterns[number]
-            while spans:
-                start, stop = spans.pop()
-                match = pattern.search(text, start, min(stop, len(text)))
-                if match:  # the best one; others can stand on both sides of it
-                    found.add((match.start(), match.end(), label, sum(match.fuzzy_counts), size))
-                    spans += [[start, match.start()], [match.end(), stop]]
-        return sorted(found)
+        windows = {(last + 1 - end, number) for last, where in self.pieces.iter(text) for number, end in where}
+        found: dict[int, list[tuple[int, int, int]]] = {}
+        for begin, number in windows:
+            pattern, _, size, errors = self.patterns[number]
+            start = max(begin - errors - 1, 0)
+            match = pattern.search(text, start, min(start + size + 2 * errors + 3, len(text)))
+            if match:
+                found.setdefault(number, []).append((sum(match.fuzzy_counts), match.start(), match.end()))
+        notices = []
+        for number, matches in found.items():
+            _, label, size, _ = self.patterns[number]
+            taken = []  # in order of place; of matches that overlap, the one with fewest errors stays
+            for errors, start, end in sorted(set(matches)):
+                at = bisect(taken, (start, end))
+                if (not at or taken[at - 1][1] <= start) and (at == len(taken) or end <= taken[at][0]):
+                    taken.insert(at, (start, end))
+                    notices.append((start, end, label, errors, size))
+        return sorted(set(notices))
+
+
+def words_before(text: str, places: list[int]) -> dict[int, int]:
+    """How many words of ``text`` end before each place, counting from the space at its start."""
+    found, count, last = {}, -1, 0
+    for place in sorted(places):
+        count, last = count + text.count(" ", last, place), place
+        found[place] = count
+    return found
 
 
 @cache
@@ -111,17 +118,17 @@ def find_licenses(documents: DataFrame, notices: dict[str, str] | None = None) -
             for text in batch.column("text"):
                 words = (text.as_buffer() if text.is_valid else pa.py_buffer(b"")).to_pybytes().translate(_PLAIN).split()
                 plain = f" {b' '.join(words).decode()} "
-                places = [(plain.count(" ", 0, match.start()) - 1, label) for pattern, label in phrases
-                          for match in pattern.finditer(plain)]
+                hits = [(match.start(), label) for pattern, label in phrases for match in pattern.finditer(plain)]
                 spans = finder.find(plain)
+                number = words_before(plain, [start for start, _ in hits] + [place for span in spans for place in span[:2]])
+                places = [(number[start], label) for start, label in hits]
                 base = {label for _, label in places}
                 starts = [place for place, _ in places]
                 rows.append((
                     len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
                     ",".join(sorted(base | {span[2] for span in spans})),
                     1.0 if base else max((1 - errors / size for *_, errors, size in spans), default=0.0),
-                    [{"first_word": plain.count(" ", 0, start) - 1, "last_word": plain.count(" ", 0, end) - 1,
-                      "label": label, "errors": errors} for start, end, label, errors, _ in spans]))
+                    [{"first_word": number[start], "last_word": number[end], "label": label, "errors": errors} for start, end, label, errors, _ in spans]))
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)] if rows else [
                 pa.array([], kind) for kind in kinds]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)

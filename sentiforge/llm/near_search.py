@@ -94,6 +94,7 @@ def near_neighbours(embeddings: DataFrame, every: int = 20, k: int = 20) -> Data
     ``vec_id`` and ``score``, the inner product of the original vectors in double precision; a vector is not
     compared with its own id, and equal scores go to the smaller id. Vectors that are null, empty, zero or
     not wholly finite take no part. All vectors have the same length.
+    Rows with one id count once, with the largest of their vectors.
     """
     vectors = usable_vectors(embeddings).filter(F.exists("vector", lambda x: x != 0))
     return search_blocks(vectors, every, k, Queries, ProjectedTree, search_projected)

@@ -1,8 +1,8 @@
 """Search a stated set of query vectors against all vectors, block by block.
 
 All vectors are dealt into blocks by a hash of their id. Each block becomes an index once, written to the
-shared folder; each pair of a query block and an index is one row, searched in any task. What a block
-finds for a query is merged by score, so no task holds more than one pair of blocks.
+shared folder; each pair of a query block and an index is one row, and a few indexes share a task. What a
+block finds for a query is merged by score, so no task holds more than one pair of blocks at a time.
 """
 
 from __future__ import annotations
@@ -18,13 +18,20 @@ from pyspark.sql import functions as F
 from sentiforge.sources.outputs import checkpointed
 
 BLOCK_ROWS = 4096
+#: Indexes that one task compares with a block of queries.
+TASK_BLOCKS = 4
+MOST_TASKS = 20_000
 
 
 def usable_vectors(embeddings: DataFrame, vector: str = "embedding") -> DataFrame:
-    """(vec_id, vector): vectors in double precision, without null, empty or not wholly finite ones."""
+    """(vec_id, vector): vectors in double precision, without null, empty or not wholly finite ones.
+
+    Of several vectors with one id the largest stays, by the first component that differs.
+    """
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return embeddings.filter(F.col("vec_id").isNotNull() & (F.size(vector) > 0) & ~bad).select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
+        F.col("vec_id").cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector")).groupBy(
+            "vec_id").agg(F.max("vector").alias("vector"))
 
 
 class Best:
@@ -72,8 +79,9 @@ def packed(vectors: DataFrame, build: Callable[[np.ndarray, np.ndarray], object]
 def search_blocks(vectors: DataFrame, every: int, k: int, build_queries: Callable, build_index: Callable,
                   search: Callable[[object, object, int], Best]) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` best of all other vectors for each id divisible by ``every``."""
+    vectors = checkpointed(vectors)
     queries, query_blocks = packed(vectors.filter(F.col("vec_id") % every == 0), build_queries)
-    index, _ = packed(vectors, build_index)
+    index, index_blocks = packed(vectors, build_index)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,8 +91,12 @@ def search_blocks(vectors: DataFrame, every: int, k: int, build_queries: Callabl
                 yield pa.RecordBatch.from_arrays([pa.array(best.ids[row]), pa.array(best.found[row, place]),
                                                   pa.array(best.scores[row, place])], ["query_id", "vec_id", "score"])
 
-    pairs = (index.select("content", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("block"))
-             .repartition("block", F.xxhash64("content")).join(queries.withColumnRenamed("content", "queries"), "block"))
+    parts = -(-index_blocks // TASK_BLOCKS)
+    tasks = min(query_blocks * parts, MOST_TASKS)
+    asked = queries.select("block", F.col("content").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    known = index.select("content", F.expr(f"block % {parts}").alias("part"),
+                         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("block"))
+    pairs = known.repartition(tasks, "block", "part").join(asked.repartition(tasks, "block", "part"), ["block", "part"])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.mapInArrow(find, "query_id long, vec_id long, score double")
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

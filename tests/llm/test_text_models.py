@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -113,6 +114,45 @@ def test_adjacent_licence_notices_are_all_found():
     assert [(start, end, errors) for start, end, _, errors, _ in found] == [(1, 20, 1), (21, 40, 0), (41, 60, 1)]
 
 
+def least_errors(notice, text):
+    """Fewest changed, added or missing letters between ``notice`` and any run of whole words of ``text``."""
+    best = len(notice)
+    for start in (i + 1 for i, letter in enumerate(text[:-1]) if letter == " "):
+        row = list(range(len(notice) + 1))
+        for at in range(start, min(start + 2 * len(notice), len(text))):
+            if text[at] == " ":
+                best = min(best, row[-1])
+            new = [row[0] + 1]
+            for i, letter in enumerate(notice):
+                new.append(min(row[i] + (letter != text[at]), row[i + 1] + 1, new[i] + 1))
+            row = new
+    return best
+
+
+def test_changed_notices_equal_a_search_by_edit_distance():
+    import random
+    dice = random.Random(4)
+    notice = "released under the mit license"
+    finder, outcomes = NoticeFinder({notice: "mit"}), set()
+    for _ in range(300):  # made up: notices with up to four wrong letters
+        changed = list(notice)
+        for _ in range(dice.randrange(5)):
+            at = dice.randrange(len(changed))
+            changed[at:at + dice.randrange(2)] = dice.choice(["", "x", "e"])
+        text = f" it was {' '.join(''.join(changed).split())} in may "
+        found, expected = finder.find(text), least_errors(notice, text)
+        assert [errors for *_, errors, _ in found] == ([expected] if expected <= len(notice) // 12 else [])
+        outcomes.add(len(found))
+    assert outcomes == {0, 1}
+
+
+def test_many_misspelt_notices_take_linear_time():
+    text = " all rights reserbed" * 50_000 + " "  # a megabyte, made up for the test
+    started = time.monotonic()
+    assert len(NoticeFinder({"all rights reserved": "all-rights-reserved"}).find(text)) == 50_000
+    assert time.monotonic() - started < 30
+
+
 def test_hold_out_follows_the_key(spark):
     import zlib
     rows = spark.range(200).select("id", held_out("id", 5, 0).alias("out")).collect()

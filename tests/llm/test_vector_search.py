@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from sentiforge.llm import vector_blocks
 from sentiforge.llm.exact_search import exact_top_k
 from sentiforge.llm.near_search import near_neighbours
 from sentiforge.sources.tables import read_table
@@ -66,3 +67,23 @@ def test_few_or_no_vectors(spark):
     assert grouped(near_neighbours(table)) == {0: [(1, 0.5)]}
     assert grouped(exact_top_k(table, scale=None)) == {0: [(1, 0.5), (2, 0.0)]}
     assert near_neighbours(table.limit(0)).count() == exact_top_k(table.limit(0)).count() == 0
+
+
+def test_repeated_ids_count_once(spark):
+    random = np.random.default_rng(2)
+    rows = [(i, random.standard_normal(4).tolist()) for i in range(120)]
+    again = rows + rows[:1] + rows[7:9] + [(11, [-9.0] * 4)]  # made up: equal rows, and another vector of one id
+    table = spark.createDataFrame(again, "vec_id long, embedding array<double>")
+    assert grouped(exact_top_k(table)) == brute(rows, 50, 5, 256)
+    assert grouped(near_neighbours(table)).keys() == {0, 20, 40, 60, 80, 100}
+
+
+def test_searches_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "BLOCK_ROWS", 150)
+    random = np.random.default_rng(3)
+    rows = [(i, random.standard_normal(8).tolist()) for i in range(4000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert grouped(exact_top_k(table, 10)) == brute(rows, 10, 5, 256)
+    expected, found = brute(rows, 20, 20), grouped(near_neighbours(table))
+    hits = sum(len(dict(found[key]).keys() & dict(expected[key]).keys()) for key in expected)
+    assert hits >= 0.9 * 20 * len(expected)
