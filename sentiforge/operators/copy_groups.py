@@ -14,37 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiforge.operators.components import connected_components
-from sentiforge.operators.duplicates import confirm_pairs, shingle_sets
+from sentiforge.operators.duplicates import confirm_pairs, copy_sets
 from sentiforge.sources.outputs import checkpointed
 
 BANDS, BAND_ROWS = 10, 6
 
 
-def copy_sets(docs: DataFrame, key: str, tokens: str, within: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Documents by their distinct shingle set, both tables written once.
-
-    The first result is (key, rep) of every document with enough tokens, where ``rep`` is the smallest key
-    with the same set (and the same columns ``within``). The second is (rep, shingles, n, *within).
-    """
-    sets = shingle_sets(docs, key, tokens)
-    if within:
-        sets = sets.join(docs.select(key, *within), key)
-    signature = F.sha2(F.array_join("shingles", "\u0001"), 256)
-    sets = checkpointed(sets.withColumn("signature", signature))
-    smallest = checkpointed(sets.groupBy("signature", *within).agg(F.min(key).alias("rep")))
-    members = checkpointed(sets.select(key, "signature", *within).join(smallest, ["signature", *within]).select(key, "rep"))
-    distinct = sets.join(smallest.select("rep"), F.col(key) == F.col("rep"), "left_semi")
-    return members, checkpointed(distinct.select(F.col(key).alias("rep"), "shingles", "n", *within))
-
-
 def bucket_leaders(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of each set with the leaders of each of its buckets."""
     def smallest(seed: int) -> Column:
         return F.array_min(F.transform("hashes", lambda x: F.xxhash64(x, F.lit(seed))))
 
-    hashes = F.transform("shingles", lambda x: F.xxhash64(x))
     sketch = [F.xxhash64(F.lit(band), *[smallest(band * BAND_ROWS + i) for i in range(BAND_ROWS)]) for band in range(BANDS)]
-    buckets = checkpointed(sets.select("rep", hashes.alias("hashes")).select("rep", F.explode(F.array(*sketch)).alias("bucket")))
+    buckets = checkpointed(sets.select("rep", F.explode(F.array(*sketch)).alias("bucket")))
     shared = checkpointed(buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"))
     crowded = checkpointed(buckets.join(shared, "bucket"))
     companions = crowded.groupBy("rep").agg(F.sum("size").alias("companions"))

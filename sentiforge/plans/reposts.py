@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiforge.functions.text import tokenize
-from sentiforge.operators.copy_groups import copy_sets, group_copies
+from sentiforge.operators.copy_groups import group_copies
 from sentiforge.operators.corpus import CLASSES
-from sentiforge.operators.duplicates import similar_sets
+from sentiforge.operators.duplicates import copy_sets, similar_sets
 from sentiforge.plans.context import ReviewRun
 from sentiforge.sources.outputs import write_table
 from sentiforge.sources.tables import read_table
