@@ -45,6 +45,7 @@ def group_copies(docs: DataFrame, key: str = "review_id", tokens: str = "tokens"
     representative is the group's smallest key where ``preferred`` is true, or else its smallest key;
     ``jaccard`` is exact. A document with too few tokens for a shingle is a group of its own.
     """
+    docs = checkpointed(docs.select(key, tokens, preferred))  # read again for the representatives and the result
     members, sets = copy_sets(docs, key, tokens)
     links = confirm_pairs(bucket_leaders(sets), sets).filter(F.col("jaccard") >= similarity)
     groups = connected_components(checkpointed(links)).withColumnRenamed("node", "rep")

@@ -5,7 +5,7 @@ import pytest
 from sentiforge.operators.copy_groups import group_copies
 from sentiforge.plans import reposts
 from tests.oracle import duck_rows
-from tests.test_near_duplicates import CURRENT_COMMENTS_SQL, _tokens, brute_force_pairs
+from tests.test_near_duplicates import CURRENT_COMMENTS_SQL, _tokens, brute_force_pairs, random_texts, stored_bytes
 
 
 def check_groups(found: dict, tokens: dict) -> None:
@@ -77,3 +77,9 @@ def test_reposts_of_a_film(spark, request, which):
     rows = reposts.near_duplicate_reviews_by_film(spark, data_dir).collect()
     assert len(rows) == len(expected) > 0
     assert {tuple(row)[:3]: row.jaccard for row in rows} == expected
+
+
+def test_grouping_writes_little_more_than_the_texts(spark):
+    docs, before = random_texts(spark), stored_bytes(spark)
+    assert group_copies(docs).filter("review_id = representative_id").count() == 2000
+    assert stored_bytes(spark) - before < 1.8e6 * 2.5
