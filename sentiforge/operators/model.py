@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiforge.operators.metrics import confusion
 from sentiforge.operators.scoring import hard_prediction
 
 #: The training run's model settings: at most 10 iterations, L2 strength 0.3, pure L2.
@@ -120,10 +121,15 @@ def tuning_grid(est: LogisticRegression, reg: Sequence[float] = GRID_REG, mix: S
             .addGrid(est.maxIter, list(iters)).build())
 
 
-def hard_prediction_evaluator() -> BinaryClassificationEvaluator:
-    """Area under the ROC curve of the 0/1 prediction column: (TPR + TNR) / 2."""
-    return BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="label",
-                                         metricName="areaUnderROC")
+class HardPredictionEvaluator(Evaluator):
+    """Area under the ROC curve of the 0/1 prediction column: (TPR + TNR) / 2.
+
+    One aggregate over the scored rows. Without rows of label 1 the area is 0, without rows of label 0 it is 1.
+    """
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        row = confusion(dataset).first()
+        return row.balanced_accuracy if row.balanced_accuracy is not None else float(row.tp + row.fn > 0)
 
 
 def cross_validate(train: DataFrame, fold_col: str = "fold", num_folds: int = 5, parallelism: int = 4,
@@ -139,9 +145,9 @@ def cross_validate(train: DataFrame, fold_col: str = "fold", num_folds: int = 5,
     check_two_classes(train)
     est = logistic()
     grid = tuning_grid(est, reg, mix, iters)
-    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=hard_prediction_evaluator(),
+    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=HardPredictionEvaluator(),
                         numFolds=num_folds, foldCol=fold_col, parallelism=parallelism, seed=100)
-    cvm = cv.fit(train)
+    cvm = cv.fit(train.select("label", "features", fold_col))  # each fold's rows are cached, so without their words
     metrics = list(cvm.avgMetrics)
     rows = [(float(pm[est.regParam]), float(pm[est.elasticNetParam]), int(pm[est.maxIter]), float(m))
             for pm, m in zip(grid, metrics)]

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
+from sentiforge.operators import model as mdl
 from sentiforge.operators.model import fit_logistic, score_with_model
 from sentiforge.plans import handoff, reports, training
 from sentiforge.plans import reports_sql, reviews_sql
@@ -163,3 +165,18 @@ def test_other_features_and_split_score_their_test_rows(spark, sf001):
     for rows in (hashed, drawn):
         right = [[r.prediction == label for r in rows if r.label == label] for label in (0.0, 1.0)]
         assert sum(sum(x) / len(x) for x in right) / 2 > 0.5
+
+
+def test_parameter_search_caches_no_words_and_judges_in_one_pass(spark, sf001, monkeypatch):
+    seen, fit = [], mdl.CrossValidator.fit
+    monkeypatch.setattr(mdl.CrossValidator, "fit", lambda self, rows: seen.append((self, rows)) or fit(self, rows))
+    mdl.cross_validate(training.TrainingRun(spark, sf001).train_features, reg=(0.5,), mix=(0.0,), iters=(1,))
+    (search, rows), = seen
+    assert set(rows.columns) == {"label", "features", "fold"}
+    stock = BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="label")
+    for pairs in ([(1.0, 1.0), (1.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 1.0)], [(1.0, 0.0), (1.0, 1.0)], [(0.0, 0.0), (0.0, 1.0)]):
+        scored = spark.createDataFrame(pairs, "label double, prediction double")
+        spark.sparkContext.setJobGroup(f"judge {pairs}", "")
+        found = search.getEvaluator().evaluate(scored)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"judge {pairs}")
+        assert found == pytest.approx(stock.evaluate(scored)) and 1 <= len(jobs) <= 2
