@@ -16,15 +16,6 @@ from pyspark.sql import functions as F
 MAX_VOCABULARY = 262144
 
 
-def _occurrences(tokens: Column, extra: list[Column]) -> Column:
-    """An array with one struct per token (occ=1) and one per distinct token (doc=1)."""
-    occ = F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"),
-                                                 F.lit(0).alias("doc"), *extra))
-    dst = F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"),
-                                                                   F.lit(1).alias("doc"), *extra))
-    return F.concat(occ, dst)
-
-
 def term_statistics(docs: DataFrame, tokens: str = "filtered", by: list[str] | None = None) -> DataFrame:
     """(term, *by, term_count, doc_freq) over the token arrays of ``docs``.
 
@@ -32,11 +23,11 @@ def term_statistics(docs: DataFrame, tokens: str = "filtered", by: list[str] | N
     (term_count) and its distinct tokens (doc_freq) in a single exploded array.
     """
     by = by or []
-    extra = [F.col(b).alias(b) for b in by]
-    flat = docs.select(F.inline(_occurrences(F.col(tokens), extra)))
+    every = F.concat(tokens, F.array_distinct(tokens))  # places from n on hold the distinct tokens
+    flat = docs.select(*by, F.size(tokens).alias("n"), F.posexplode(every).alias("place", "term"))
     return (flat.groupBy("term", *by)
-            .agg(F.sum("occ").cast("bigint").alias("term_count"),
-                 F.sum("doc").cast("bigint").alias("doc_freq")))
+            .agg(F.count_if(F.col("place") < F.col("n")).alias("term_count"),
+                 F.count_if(F.col("place") >= F.col("n")).alias("doc_freq")))
 
 
 def doc_count(docs: DataFrame) -> Column:

@@ -2,9 +2,12 @@
 
 import math
 import struct
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
+from sentiforge.functions.text import tokenize
 from sentiforge.operators.features import term_buckets
 from sentiforge.plans import reviews as jobs
 from sentiforge.plans import reviews_sql
@@ -100,3 +103,19 @@ def test_bucket_collisions(spark, data_dir):
     got = {r.bucket: (r.n_terms, list(r.terms), r.n_occurrences)
            for r in jobs.hashed_bucket_collisions(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_tokenizing_costs_little_more_than_splitting(spark):
+    """Seconds against those of a plain split in the same session, the best of three runs each."""
+    text = "Some made-up words, don't they fill 42 lines? " * 200
+    rows = spark.range(0, 2000, 1, 4).select(F.concat(F.col("id").cast("string"), F.lit(text)).alias("text"))
+
+    def seconds(column):
+        took = []
+        for _ in range(3):
+            began = time.perf_counter()
+            rows.select(column).write.format("noop").mode("overwrite").save()
+            took.append(time.perf_counter() - began)
+        return min(took)
+
+    assert seconds(tokenize("text")) < 4 * seconds(F.split("text", r"\W+"))
